@@ -24,8 +24,10 @@ POSTS_COLUMNS = [
     "ownerUserId", "creationDate", "loadedAt", "title",
 ]
 
-# Score descending with NULL scores after all others, ties by id ascending.
-SCORE_ORDER = [F.col("score").desc_nulls_last(), F.col("id").asc_nulls_last()]
+
+def score_order() -> list:
+    """Score descending with NULL scores after all others, ties by id ascending."""
+    return [F.col("score").desc_nulls_last(), F.col("id").asc_nulls_last()]
 
 
 def posts(spark: SparkSession, tables: str) -> DataFrame:
@@ -42,13 +44,13 @@ def distinct_posts(spark: SparkSession, tables: str) -> DataFrame:
 
 def top_scores(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
     """id and score of the k highest-scored posts of any type, repeats included."""
-    return rel.top_k(posts(spark, tables).select("id", "score"), SCORE_ORDER, k)
+    return rel.top_k(posts(spark, tables).select("id", "score"), score_order(), k)
 
 
 def top_scores_tagged(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
     """id, score and tag of the k highest-scored tagged posts, one global list."""
     tagged = filter_not_null(spark, tables)
-    return rel.top_k(tagged, SCORE_ORDER, k)
+    return rel.top_k(tagged, score_order(), k)
 
 
 def filter_not_null(spark: SparkSession, tables: str) -> DataFrame:
@@ -70,7 +72,7 @@ def count_rows(spark: SparkSession, tables: str) -> DataFrame:
 def top_posts_per_tag(spark: SparkSession, tables: str, k: int = 3) -> DataFrame:
     """For every tag its k highest-scored distinct posts: tag, rank, id, score."""
     tagged = distinct_posts(spark, tables).where(F.col("tag").isNotNull())
-    ranked = rel.top_k_per_group(tagged.select("tag", "id", "score"), ["tag"], SCORE_ORDER, k)
+    ranked = rel.top_k_per_group(tagged.select("tag", "id", "score"), ["tag"], score_order(), k)
     return ranked.select("tag", "rank", "id", "score")
 
 
@@ -137,8 +139,8 @@ def question_answer_stats(spark: SparkSession, tables: str) -> DataFrame:
 def _post_kinds(p: DataFrame) -> DataFrame:
     """Per post id: whether some row of it is a question / an answer."""
     return p.groupBy("id").agg(
-        F.max(F.col("postTypeId") == QUESTION).alias("any_question"),
-        F.max(F.col("postTypeId") == ANSWER).alias("any_answer"),
+        F.max(F.coalesce(F.col("postTypeId") == QUESTION, F.lit(False))).alias("any_question"),
+        F.max(F.coalesce(F.col("postTypeId") == ANSWER, F.lit(False))).alias("any_answer"),
     )
 
 
@@ -316,3 +318,142 @@ def posts_dedup(spark: SparkSession, tables: str, out: str | None = None) -> Dat
     target = out or f"{run_folder(spark, 'posts_dedup')}/posts"
     dedup_latest(posts(spark, tables)).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+# --- reference SQL (DuckDB dialect) over the raw ``posts`` and ``users`` tables ---
+
+POPULAR_TAGS_SQL = """
+SELECT tag, count(*) AS frequency FROM posts WHERE tag IS NOT NULL
+GROUP BY tag ORDER BY frequency DESC, tag LIMIT 5
+"""
+
+TOP_SCORES_SQL = "SELECT id, score FROM posts ORDER BY score DESC NULLS LAST, id LIMIT 5"
+
+TOP_SCORES_TAGGED_SQL = """
+SELECT id, score, tag FROM posts WHERE tag IS NOT NULL ORDER BY score DESC NULLS LAST, id LIMIT 5
+"""
+
+FILTER_NOT_NULL_SQL = "SELECT id, score, tag FROM posts WHERE tag IS NOT NULL"
+
+COUNT_ROWS_SQL = "SELECT count(*) AS row_count FROM posts"
+
+TOP_POSTS_PER_TAG_SQL = """
+SELECT tag, rank, id, score FROM (
+  SELECT tag, id, score,
+         row_number() OVER (PARTITION BY tag ORDER BY score DESC NULLS LAST, id) AS rank
+  FROM (SELECT DISTINCT * FROM posts) d WHERE tag IS NOT NULL) r
+WHERE rank <= 3
+"""
+
+TOP_ANSWER_PER_QUESTION_SQL = """
+SELECT question_id, answer_id, score FROM (
+  SELECT parentId AS question_id, id AS answer_id, score,
+         row_number() OVER (PARTITION BY parentId ORDER BY score DESC NULLS LAST, id) AS rn
+  FROM posts WHERE postTypeId = 2 AND parentId IS NOT NULL) r
+WHERE rn = 1
+"""
+
+QUESTION_ANSWER_STATS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM posts),
+q AS (SELECT DISTINCT id FROM d WHERE postTypeId = 1)
+SELECT q.id AS question_id,
+  (SELECT count(DISTINCT a.id) FROM d a WHERE a.postTypeId = 2 AND a.parentId = q.id) AS n_answers,
+  (SELECT max(a.score) FROM d a WHERE a.postTypeId = 2 AND a.parentId = q.id) AS max_answer_score,
+  EXISTS (SELECT 1 FROM d r JOIN d a
+            ON a.postTypeId = 2 AND a.parentId = r.id AND a.id = TRY_CAST(r.acceptedAnswer AS BIGINT)
+          WHERE r.postTypeId = 1 AND r.id = q.id
+            AND regexp_full_match(r.acceptedAnswer, '[0-9]+')) AS accepted_valid
+FROM q
+"""
+
+ACCEPTED_ANSWER_CHECK_SQL = """
+WITH refs AS (SELECT DISTINCT id AS question_id, acceptedAnswer FROM posts
+              WHERE postTypeId = 1 AND acceptedAnswer IS NOT NULL)
+SELECT * FROM (
+  SELECT r.question_id, r.acceptedAnswer,
+    CASE WHEN NOT regexp_full_match(r.acceptedAnswer, '[0-9]+') THEN 'not_a_number'
+         WHEN NOT EXISTS (SELECT 1 FROM posts p WHERE p.id = TRY_CAST(r.acceptedAnswer AS BIGINT))
+           THEN 'no_such_post'
+         WHEN NOT EXISTS (SELECT 1 FROM posts p WHERE p.id = TRY_CAST(r.acceptedAnswer AS BIGINT)
+                          AND p.postTypeId = 2) THEN 'not_an_answer'
+         WHEN NOT EXISTS (SELECT 1 FROM posts p WHERE p.id = TRY_CAST(r.acceptedAnswer AS BIGINT)
+                          AND p.postTypeId = 2 AND p.parentId = r.question_id) THEN 'other_question'
+    END AS problem
+  FROM refs r) x
+WHERE problem IS NOT NULL
+"""
+
+ORPHAN_ANSWERS_SQL = """
+WITH pairs AS (SELECT DISTINCT id AS answer_id, parentId FROM posts WHERE postTypeId = 2)
+SELECT * FROM (
+  SELECT x.answer_id, x.parentId,
+    CASE WHEN x.parentId IS NULL THEN 'no_parent'
+         WHEN NOT EXISTS (SELECT 1 FROM posts p WHERE p.id = x.parentId) THEN 'missing_parent'
+         WHEN NOT EXISTS (SELECT 1 FROM posts p WHERE p.id = x.parentId AND p.postTypeId = 1)
+           THEN 'parent_not_question'
+    END AS problem
+  FROM pairs x) y
+WHERE problem IS NOT NULL
+"""
+
+UNANSWERED_QUESTIONS_BY_TAG_SQL = """
+WITH q AS (SELECT DISTINCT id, tag FROM posts WHERE postTypeId = 1),
+ans AS (SELECT DISTINCT parentId FROM posts WHERE postTypeId = 2 AND parentId IS NOT NULL)
+SELECT q.tag, count(DISTINCT q.id) AS n_questions,
+       count(DISTINCT CASE WHEN ans.parentId IS NULL THEN q.id END) AS n_unanswered
+FROM q LEFT JOIN ans ON ans.parentId = q.id GROUP BY q.tag
+"""
+
+USER_ACTIVITY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM posts WHERE ownerUserId IS NOT NULL),
+names AS (SELECT id, min(name) AS name FROM users GROUP BY id)
+SELECT d.ownerUserId, names.name,
+       count(DISTINCT CASE WHEN d.postTypeId = 1 THEN d.id END) AS n_questions,
+       count(DISTINCT CASE WHEN d.postTypeId = 2 THEN d.id END) AS n_answers,
+       coalesce(sum(d.score), 0) AS total_score
+FROM d LEFT JOIN names ON names.id = d.ownerUserId
+GROUP BY d.ownerUserId, names.name
+"""
+
+TOP_USERS_BY_SCORE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM posts WHERE ownerUserId IS NOT NULL),
+t AS (SELECT ownerUserId, coalesce(sum(score), 0) AS total_score, count(DISTINCT id) AS n_posts
+      FROM d GROUP BY ownerUserId)
+SELECT row_number() OVER (ORDER BY total_score DESC, ownerUserId) AS rank, ownerUserId, total_score, n_posts
+FROM t ORDER BY rank LIMIT 10
+"""
+
+TAG_MONTHLY_COUNTS_SQL = """
+SELECT tag, CAST(date_trunc('month', timezone('UTC', creationDate)) AS DATE) AS month,
+       count(DISTINCT id) AS n_questions
+FROM posts WHERE postTypeId = 1 AND tag IS NOT NULL GROUP BY ALL
+"""
+
+ANSWER_LATENCY_BY_TAG_SQL = """
+WITH d AS (SELECT DISTINCT * FROM posts),
+q AS (SELECT DISTINCT id, tag, creationDate FROM d WHERE postTypeId = 1),
+fa AS (SELECT parentId, min(creationDate) AS first_answer FROM d
+       WHERE postTypeId = 2 AND parentId IS NOT NULL GROUP BY parentId)
+SELECT q.tag, count(*) AS n_answered,
+       median((epoch_us(fa.first_answer) - epoch_us(q.creationDate)) / 3600000000.0) AS median_hours
+FROM q JOIN fa ON fa.parentId = q.id GROUP BY q.tag
+"""
+
+SCORE_HISTOGRAM_SQL = """
+SELECT postTypeId,
+  CASE WHEN score IS NULL THEN 'null' WHEN score < 0 THEN 'negative' WHEN score = 0 THEN '0'
+       WHEN score < 10 THEN '1-9' WHEN score < 100 THEN '10-99' WHEN score < 1000 THEN '100-999'
+       ELSE '1000+' END AS bucket,
+  count(*) AS n_posts
+FROM (SELECT DISTINCT * FROM posts) d GROUP BY ALL
+"""
+
+POSTS_DEDUP_SQL = """
+SELECT id, postTypeId, acceptedAnswer, parentId, score, tag, ownerUserId, creationDate, loadedAt, title
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY loadedAt DESC, score DESC NULLS LAST,
+        title DESC NULLS LAST, postTypeId DESC NULLS LAST, acceptedAnswer DESC NULLS LAST,
+        parentId DESC NULLS LAST, tag DESC NULLS LAST, ownerUserId DESC NULLS LAST,
+        creationDate DESC NULLS LAST) AS rn
+      FROM posts) r
+WHERE rn = 1
+"""
