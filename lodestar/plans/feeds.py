@@ -17,6 +17,7 @@ from pyspark.sql.utils import AnalysisException
 
 from lodestar.functions.columns import cvss_v3_band
 from lodestar.operators import relational as rel
+from lodestar.operators import sketches
 from lodestar.sources import feeds as fd
 from lodestar.sources import versioned
 from lodestar.sources.json_lines import read_json
@@ -217,6 +218,13 @@ def cve_description_languages(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def approx_distinct_cve_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated number of distinct non-NULL IDs over all valid files
+    (HyperLogLog++, 0.5% relative standard deviation)."""
+    it = items(spark, tables).where(F.col("ID").isNotNull())
+    return sketches.approx_distinct(it, "ID", rsd=0.005, alias="est_distinct_ids")
+
+
 # --- keyed merge -----------------------------------------------------------------
 
 MERGE_ORDER = ("fetchedAt", "file_id", "item_pos")

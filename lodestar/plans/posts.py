@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.columns import digits_only, hours_between, score_bucket, utc_month
+from lodestar.operators import graph, sketches
 from lodestar.operators import relational as rel
 from lodestar.sources.tables import POSTS, USERS, read_table
 from lodestar.workspace import run_folder
@@ -320,6 +321,62 @@ def posts_dedup(spark: SparkSession, tables: str, out: str | None = None) -> Dat
     return spark.read.parquet(target)
 
 
+# --- threads, answer graph, sketches ----------------------------------------------
+
+
+def thread_root_resolution(spark: SparkSession, tables: str) -> DataFrame:
+    """From every distinct post id, follow parent links (the smallest
+    non-NULL parentId among its rows) to the root of its thread: id, root_id,
+    depth and status ('root', 'ok', 'broken', 'cycle')."""
+    links = posts(spark, tables).groupBy("id").agg(F.min("parentId").alias("parent"))
+    return graph.resolve_roots(links, "id", "parent")
+
+
+def answer_edges(spark: SparkSession, tables: str) -> DataFrame:
+    """asker -> answerer edges, one per distinct answer row whose parent is a
+    question; both ends have an owner. Self-edges and repeats count."""
+    d = distinct_posts(spark, tables)
+    askers = d.where((F.col("postTypeId") == QUESTION) & F.col("ownerUserId").isNotNull()).select(
+        F.col("id").alias("parentId"), F.col("ownerUserId").alias("src")
+    )
+    answers = d.where((F.col("postTypeId") == ANSWER) & F.col("ownerUserId").isNotNull()).select(
+        "parentId", F.col("ownerUserId").alias("dst")
+    )
+    return answers.join(askers, "parentId").select("src", "dst")
+
+
+def user_answer_rank(spark: SparkSession, tables: str) -> DataFrame:
+    """PageRank (damping 0.85) of users over asker -> answerer edges:
+    user_id, rank."""
+    ranks = graph.pagerank(answer_edges(spark, tables), "src", "dst", damping=0.85)
+    return ranks.select(F.col("node").alias("user_id"), "rank")
+
+
+def approx_distinct_users_per_tag(spark: SparkSession, tables: str) -> DataFrame:
+    """Per tag, an estimate of distinct posting users (HyperLogLog++, 1%
+    relative standard deviation)."""
+    p = posts(spark, tables).where(F.col("tag").isNotNull() & F.col("ownerUserId").isNotNull())
+    return sketches.approx_distinct_by(p, ["tag"], "ownerUserId", rsd=0.01, alias="est_users")
+
+
+def approx_score_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Per post type, approximate 50th, 90th and 99th percentile scores
+    (rank error at most 1/10000 of the group)."""
+    p = posts(spark, tables).where(F.col("score").isNotNull() & F.col("postTypeId").isNotNull())
+    return sketches.approx_quantiles_by(p, ["postTypeId"], "score", [0.5, 0.9, 0.99], ["p50", "p90", "p99"])
+
+
+def approx_top_tags(spark: SparkSession, tables: str, support: float = 0.01) -> DataFrame:
+    """Tags above ``support`` of all tagged rows, with their frequencies."""
+    return sketches.heavy_hitters(posts(spark, tables), "tag", support)
+
+
+def sample_posts_by_type(spark: SparkSession, tables: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A reproducible Bernoulli sample: each posts row kept with probability
+    ``fraction`` within every post type, all columns unchanged."""
+    return sketches.bernoulli_sample(posts(spark, tables), fraction, seed)
+
+
 # --- reference SQL (DuckDB dialect) over the raw ``posts`` and ``users`` tables ---
 
 POPULAR_TAGS_SQL = """
@@ -457,3 +514,14 @@ FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY loadedAt DESC, score
       FROM posts) r
 WHERE rn = 1
 """
+
+APPROX_EXACT_DISTINCT_USERS_SQL = """
+SELECT tag, count(DISTINCT ownerUserId) AS exact_users FROM posts
+WHERE tag IS NOT NULL AND ownerUserId IS NOT NULL GROUP BY tag
+"""
+
+USER_ANSWER_EDGES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM posts)
+SELECT q.ownerUserId AS src, a.ownerUserId AS dst FROM d a JOIN d q ON a.parentId = q.id
+WHERE a.postTypeId = 2 AND q.postTypeId = 1 AND a.ownerUserId IS NOT NULL AND q.ownerUserId IS NOT NULL
+"""
