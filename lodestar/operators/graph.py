@@ -102,7 +102,7 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-10,
     max_iter: int = 300,
-    checkpoint_every: int = 10,
+    checkpoint_every: int = 3,
 ) -> DataFrame:
     """PageRank over weighted edges (repeated edges add weight).
 

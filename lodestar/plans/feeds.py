@@ -268,3 +268,66 @@ def cve_incremental_merge(spark: SparkSession, tables: str) -> DataFrame:
     merge_feed_files(spark, feed_files(spark, tables), table)
     merged = versioned.read_version(spark, table)
     return merged.select("ID", "file_id", *FLAT[1:])
+
+
+# --- restartable flattening ------------------------------------------------------
+
+COMMITTED_SCHEMA = "file_id BIGINT"
+
+
+def _committed(spark: SparkSession, out: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(COMMITTED_SCHEMA).parquet(f"{out}/committed")
+    except AnalysisException:
+        return None
+
+
+def flatten_incrementally(
+    spark: SparkSession,
+    files: DataFrame,
+    out: str,
+    files_per_commit: int = 16,
+    max_commits: int | None = None,
+) -> int:
+    """Flatten feed files into ``out`` in ascending file_id, a group of files
+    per commit, so a stopped run can be started again.
+
+    Each group's items are written into per-file partitions
+    (``data/file_id=<id>``) with dynamic partition overwrite, and only then
+    are the group's file ids appended to the ``committed`` log. A restart
+    skips committed files and rewrites the partitions of a group that did not
+    commit, so no item is lost or doubled; files added later are picked up on
+    the next run. Only the pending file ids reach the driver. Returns the
+    number of groups committed by this call."""
+    done = _committed(spark, out)
+    pending = files if done is None else files.join(done, "file_id", "left_anti")
+    ids = sorted(r[0] for r in pending.select("file_id").distinct().collect())
+    groups = [ids[i : i + files_per_commit] for i in range(0, len(ids), files_per_commit)]
+    if max_commits is not None:
+        groups = groups[:max_commits]
+    for group in groups:
+        chunk = fd.parsed_files(pending.where(F.col("file_id").isin(group)))
+        flat = fd.explode_items(chunk, keep=("file_id",)).select("file_id", "item_pos", *fd.flat_columns("item"))
+        (
+            flat.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("file_id")
+            .parquet(f"{out}/data")
+        )
+        spark.createDataFrame([(g,) for g in group], COMMITTED_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{out}/committed"
+        )
+    return len(groups)
+
+
+def read_incremental_output(spark: SparkSession, out: str) -> DataFrame:
+    """Items of committed files only: file_id, item_pos and the six columns."""
+    done = _committed(spark, out)
+    schema = "item_pos INT, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fd.FLAT_SCHEMA.fields)
+    if done is None:
+        return spark.createDataFrame([], "file_id BIGINT, " + schema)
+    try:
+        data = spark.read.parquet(f"{out}/data")
+    except AnalysisException:
+        return spark.createDataFrame([], "file_id BIGINT, " + schema)
+    return data.join(done.distinct(), "file_id", "left_semi").select("file_id", "item_pos", *FLAT)

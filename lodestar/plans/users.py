@@ -126,10 +126,11 @@ def users_report_cities(spark: SparkSession, tables: str) -> DataFrame:
     return users_report(spark, tables).city_counts
 
 
-def scan_csv_header(spark: SparkSession, path: str) -> DataFrame:
+def scan_csv_header(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """A users CSV file with a header line, bound by position to id, name,
-    age, city; the header's names are skipped and ignored."""
-    return spark.read.schema(REPORT_SCHEMA).csv(path, header=True, enforceSchema=True)
+    age, city; the header's names are skipped and ignored. Set ``multiline``
+    when quoted values may hold line ends (each file is then one task)."""
+    return spark.read.schema(REPORT_SCHEMA).csv(path, header=True, enforceSchema=True, multiLine=multiline)
 
 
 # --- reference SQL (DuckDB dialect) over the raw ``users`` table ---

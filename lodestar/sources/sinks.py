@@ -10,6 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# ISO-8601 with microseconds and offset: Spark's default keeps milliseconds only.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def write_json(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` as JSON Lines into the folder ``path``, replacing it.
@@ -19,4 +22,4 @@ def write_json(df: DataFrame, path: str, single_file: bool = False) -> None:
     keeps the upstream parsing parallel; ``coalesce(1)`` would instead pull all
     upstream work into one task."""
     out = df.repartition(1) if single_file else df
-    out.write.mode("overwrite").json(path)
+    out.write.mode("overwrite").option("timestampFormat", TIMESTAMP_FORMAT).json(path)
