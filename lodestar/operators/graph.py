@@ -83,7 +83,7 @@ def resolve_roots(links: DataFrame, id_col: str = "id", parent_col: str = "paren
             )
             break
         resolved_parts.append(newly)
-        resolved = _checkpoint(resolved.unionByName(newly))
+        resolved = resolved.unionByName(newly)
         pending = _checkpoint(
             step.where(F.col("s.status").isNull()).select(
                 F.col("u.id").alias("id"), F.col("s.ptr").alias("ptr"), (F.col("u.dist") + F.col("s.dist")).alias("dist")

@@ -85,8 +85,8 @@ def fit_token_votes(train: DataFrame, text_col: str, label_col: str, smoothing:
     no more reliable than the most frequent label's share are dropped."""
     labelled = train.where(F.col(label_col).isNotNull()).select(word_set(F.col(text_col)).alias("_w"), F.col(label_col).alias("label"))
     totals = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-    top = totals.orderBy(F.desc("n"), F.asc("label")).limit(1).crossJoin(labelled.agg(F.count(F.lit(1)).alias("all"))).first()
-    fallback, share = top["label"], top["n"] / top["all"]
+    top = totals.orderBy(F.desc("n"), F.asc("label")).first()
+    fallback, share = top["label"], top["n"] / max(labelled.count(), 1)
     pairs = labelled.select(F.explode("_w").alias("word"), "label").groupBy("word", "label").agg(F.count(F.lit(1)).alias("c"))
     per_word = pairs.groupBy("word").agg(
         F.sum("c").alias("n_word"), F.max_by(F.struct("c", "label"), F.struct("c", F.col("label"))).alias("best")

@@ -239,7 +239,8 @@ def merge_feed_files(spark: SparkSession, files: DataFrame, table: str) -> DataF
 
     The table is a versioned table; each version stores the ordering key of
     every row so later merges keep download order."""
-    previous = versioned.read_version(spark, table)
+    last = versioned.latest(spark, table)
+    previous = None if last is None else versioned.read_at(spark, table, last[0])
     seen_path = f"{table}/applied"
     try:
         applied_ids = spark.read.schema("file_id BIGINT").parquet(seen_path)
@@ -257,7 +258,7 @@ def merge_feed_files(spark: SparkSession, files: DataFrame, table: str) -> DataF
     merged = rel.latest_per_key(candidates, ["ID"], order, cols).select("ID", *cols)
     # Merging is idempotent (the same items keep the same maxima), so a stop
     # between the commit and the applied-files log only repeats work.
-    versioned.commit(spark, table, merged)
+    versioned.commit(spark, table, merged, previous=0 if last is None else last[0])
     pending.select("file_id").write.mode("append").parquet(seen_path)
     return skipped
 

@@ -97,10 +97,14 @@ class UsersReport:
     names_and_cities: DataFrame
     city_counts: DataFrame
 
+    source: DataFrame
+
     def counts(self) -> dict[str, int]:
         """Total and adult row counts from one scan."""
-        row = self.row_count.crossJoin(self.adult_count.withColumnRenamed("row_count", "adults")).first()
-        return {"row_count": row["row_count"], "adult_count": row["adults"]}
+        row = self.source.agg(
+            F.count(F.lit(1)).alias("row_count"), F.count_if(F.col("age") >= ADULT_AGE).alias("adult_count")
+        ).first()
+        return {"row_count": row["row_count"], "adult_count": row["adult_count"]}
 
 
 def users_report(spark: SparkSession, tables: str) -> UsersReport:
@@ -118,6 +122,7 @@ def users_report(spark: SparkSession, tables: str) -> UsersReport:
         adult_count=rel.count_rows(adults),
         names_and_cities=u.select("name", "city"),
         city_counts=cities,
+        source=u,
     )
 
 

@@ -42,10 +42,12 @@ def resolve_batches(
     props: Sequence[str],
     order_by: str,
     batch_col: str,
+    per_batch: bool = False,
 ) -> DataFrame:
-    """Per key: each property's value from the last record whose batch carries
-    it, ``_set_<prop>`` telling whether any such record exists, and
-    ``last_<order_by>`` of the key's last record.
+    """Per key (per key and batch with ``per_batch``): each property's value
+    from the last record whose batch carries it, ``_set_<prop>`` telling
+    whether any such record exists, and ``last_<order_by>`` of the key's last
+    record.
 
     ``records`` may carry ``_has_<prop>`` flags saying whether a record holds
     the property at all; without them every record carries every property.
@@ -62,7 +64,8 @@ def resolve_batches(
         carried = F.col(f"_batch{_has(p)}") == 1
         aggs.append(F.max_by(F.col(p), F.when(carried, position)).alias(p))
         aggs.append(F.max(carried).alias(f"_set_{p}"))
-    return rec.groupBy(*keys).agg(*aggs)
+    group = [*keys, batch_col] if per_batch else list(keys)
+    return rec.groupBy(*group).agg(*aggs)
 
 
 def merge_nodes(
@@ -91,6 +94,25 @@ def merge_nodes(
     return joined.select(*cols)
 
 
+def upsert_resolved(
+    spark: SparkSession,
+    root: str,
+    label: str,
+    resolved: DataFrame,
+    keys: Sequence[str],
+    props: Sequence[str],
+    order_by: str,
+    marker: int | None = None,
+) -> int:
+    """Merge already resolved batch values (see ``resolve_batches``) into the
+    ``label`` table as one new version; returns the version number."""
+    table = label_table(root, label)
+    last = versioned.latest(spark, table)
+    old = None if last is None else versioned.read_at(spark, table, last[0])
+    merged = merge_nodes(old, resolved, keys, props, order_by)
+    return versioned.commit(spark, table, merged, marker=marker, previous=0 if last is None else last[0])
+
+
 def upsert_nodes(
     spark: SparkSession,
     root: str,
@@ -108,10 +130,7 @@ def upsert_nodes(
     any_null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
     valid = records.where(~any_null_key)
     resolved = resolve_batches(valid, keys, props, order_by, batch_col)
-    table = label_table(root, label)
-    old = versioned.read_version(spark, table)
-    merged = merge_nodes(old, resolved, keys, props, order_by)
-    return versioned.commit(spark, table, merged, marker=marker)
+    return upsert_resolved(spark, root, label, resolved, keys, props, order_by, marker)
 
 
 def read_nodes(spark: SparkSession, root: str, label: str) -> DataFrame | None:

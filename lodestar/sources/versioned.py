@@ -64,18 +64,26 @@ def read_version(spark: SparkSession, table: str, schema: T.StructType | str | N
     return reader.parquet(_data_path(table, last[0]))
 
 
-def commit(spark: SparkSession, table: str, df: DataFrame, marker: int | None = None) -> int:
+def commit(
+    spark: SparkSession, table: str, df: DataFrame, marker: int | None = None, previous: int | None = None
+) -> int:
     """Write ``df`` as the next version, then log it. Returns the version.
 
-    The data folder for the new version is fully written (Spark's job commit
-    publishes it) before the log row exists, so a reader never sees a partial
-    version."""
-    last = latest(spark, table)
-    version = 1 if last is None else last[0] + 1
-    path = _data_path(table, version)
-    df.write.mode("overwrite").parquet(path)
-    rows = spark.read.parquet(path).count()
-    spark.createDataFrame([(version, marker, rows)], LOG_SCHEMA).coalesce(1).write.mode("append").json(
+    ``previous`` is the version the caller read (skips a log read when
+    given). The data folder for the new version is fully written (Spark's job
+    commit publishes it) before the log row exists, so a reader never sees a
+    partial version."""
+    if previous is None:
+        last = latest(spark, table)
+        previous = 0 if last is None else last[0]
+    version = previous + 1
+    df.write.mode("overwrite").parquet(_data_path(table, version))
+    spark.createDataFrame([(version, marker, None)], LOG_SCHEMA).coalesce(1).write.mode("append").json(
         _log_path(table)
     )
     return version
+
+
+def read_at(spark: SparkSession, table: str, version: int) -> DataFrame:
+    """A given committed version."""
+    return spark.read.parquet(_data_path(table, version))
