@@ -1,6 +1,7 @@
 """Person records and node store against a record-by-record Python replay."""
 
 import os
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -53,10 +54,10 @@ def test_sync_equals_one_merge_and_rerun_changes_nothing(spark, tables, tmp_path
     stepwise = str(tmp_path / "steps")
     PP.apply_batches(spark, raw, stepwise, max_batches=1)
     PP.apply_batches(spark, raw, stepwise)
-    before = sorted(PP.read_person_nodes(spark, stepwise).collect())
+    before = Counter(tuple(r) for r in PP.read_person_nodes(spark, stepwise).collect())
     PP.apply_batches(spark, raw, stepwise)
-    assert sorted(PP.read_person_nodes(spark, stepwise).collect()) == before
-    assert sorted(PP.read_person_nodes(spark, one).collect()) == before
+    assert Counter(tuple(r) for r in PP.read_person_nodes(spark, stepwise).collect()) == before
+    assert Counter(tuple(r) for r in PP.read_person_nodes(spark, one).collect()) == before
 
 
 def test_upsert_rules_on_built_batches(spark, tmp_path):
