@@ -54,10 +54,10 @@ def resolve_batches(
     Carrying is decided per batch (any record of the batch), with one small
     aggregate per batch joined back by broadcast: it has one row per batch."""
     flags = [F.col(_has(p)) if _has(p) in records.columns else F.lit(True) for p in props]
-    per_batch = records.groupBy(batch_col).agg(
+    carried_by_batch = records.groupBy(batch_col).agg(
         *[F.max(f.cast("int")).alias(f"_batch{_has(p)}") for p, f in zip(props, flags)]
     )
-    rec = records.join(F.broadcast(per_batch), batch_col)
+    rec = records.join(F.broadcast(carried_by_batch), batch_col)
     position = F.struct(F.col(batch_col), F.col(order_by))
     aggs = [F.max(position).getField(order_by).alias(f"last_{order_by}")]
     for p in props:
