@@ -19,7 +19,7 @@ from lodestar.functions.columns import cvss_v3_band
 from lodestar.operators import relational as rel
 from lodestar.operators import sketches
 from lodestar.sources import feeds as fd
-from lodestar.sources import versioned
+from lodestar.sources import reports, versioned
 from lodestar.sources.json_lines import read_json
 from lodestar.sources.sinks import write_json
 from lodestar.sources.tables import CVE_FEED_FILES, read_table
@@ -64,8 +64,12 @@ def scan_yearly_feeds(
     of only those years. A year without any file is an error."""
     years = list(years)
     files = feed_files(spark, tables).where(F.col("feed_year").isin(years))
-    parsed = fd.parsed_files(files)
     fd.check_years(files, years)
+    folder = run_folder(spark, "scan_yearly_feeds")
+    parsed = fd.parsed_files(files).drop("items")
+    reports.write_table(parsed, folder, "files")
+    parsed = spark.read.parquet(f"{folder}/files")
+    reports.write_table(invalid_files(parsed), folder, "invalid_files")
     return parsed.groupBy("feed_year").agg(
         F.count(F.lit(1)).alias("n_files"),
         F.count_if("valid").alias("n_valid_files"),
@@ -127,9 +131,10 @@ def run_cve_etl(
 def cve_feed_etl(spark: SparkSession, tables: str) -> DataFrame:
     """The yearly feed ETL: flatten 2002-2024 into one JSON Lines file and
     read the output back with the declared six-column schema."""
-    out = f"{run_folder(spark, 'cve_feed_etl')}/cves"
-    run_cve_etl(spark, feed_files(spark, tables), out)
-    return read_json(spark, out, schema=fd.FLAT_SCHEMA)
+    folder = run_folder(spark, "cve_feed_etl")
+    invalid = run_cve_etl(spark, feed_files(spark, tables), f"{folder}/cves")
+    reports.write_table(invalid, folder, "invalid_files")
+    return read_json(spark, f"{folder}/cves", schema=fd.FLAT_SCHEMA)
 
 
 # --- per-year and per-id reports ---------------------------------------------------
@@ -265,8 +270,10 @@ def merge_feed_files(spark: SparkSession, files: DataFrame, table: str) -> DataF
 
 def cve_incremental_merge(spark: SparkSession, tables: str) -> DataFrame:
     """The keyed feed table after merging every file in download order."""
-    table = f"{run_folder(spark, 'cve_incremental_merge')}/cves"
-    merge_feed_files(spark, feed_files(spark, tables), table)
+    folder = run_folder(spark, "cve_incremental_merge")
+    table = f"{folder}/cves"
+    skipped = merge_feed_files(spark, feed_files(spark, tables), table)
+    reports.write_table(skipped, folder, "skipped_files")
     merged = versioned.read_version(spark, table)
     return merged.select("ID", "file_id", *FLAT[1:])
 

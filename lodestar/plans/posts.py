@@ -196,9 +196,10 @@ def unanswered_questions_by_tag(spark: SparkSession, tables: str) -> DataFrame:
         F.col("parentId").alias("id")
     ).distinct().withColumn("answered", F.lit(True))
     flagged = questions.join(answered, "id", "left")
+    # (id, tag) pairs are distinct, so plain counts per tag count distinct ids.
     return flagged.groupBy("tag").agg(
-        F.count_distinct("id").alias("n_questions"),
-        F.count_distinct(F.when(F.col("answered").isNull(), F.col("id"))).alias("n_unanswered"),
+        F.count(F.lit(1)).alias("n_questions"),
+        F.count_if(F.col("answered").isNull()).alias("n_unanswered"),
     )
 
 
@@ -209,11 +210,18 @@ def _author_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Per ownerUserId over distinct rows: questions, answers, distinct posts
     and total score (NULL scores ignored, 0 when none)."""
     d = posts(spark, tables).where(F.col("ownerUserId").isNotNull()).distinct()
-    return d.groupBy("ownerUserId").agg(
-        F.count_distinct(F.when(F.col("postTypeId") == QUESTION, F.col("id"))).alias("n_questions"),
-        F.count_distinct(F.when(F.col("postTypeId") == ANSWER, F.col("id"))).alias("n_answers"),
-        F.count_distinct("id").alias("n_posts"),
-        F.coalesce(F.sum("score"), F.lit(0)).cast("bigint").alias("total_score"),
+    # Two hash aggregates instead of three distinct counts: first per
+    # (author, post id), then per author.
+    per_post = d.groupBy("ownerUserId", "id").agg(
+        F.max(F.coalesce(F.col("postTypeId") == QUESTION, F.lit(False))).alias("q"),
+        F.max(F.coalesce(F.col("postTypeId") == ANSWER, F.lit(False))).alias("a"),
+        F.sum("score").alias("s"),
+    )
+    return per_post.groupBy("ownerUserId").agg(
+        F.count_if("q").alias("n_questions"),
+        F.count_if("a").alias("n_answers"),
+        F.count(F.lit(1)).alias("n_posts"),
+        F.coalesce(F.sum("s"), F.lit(0)).cast("bigint").alias("total_score"),
     )
 
 

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from lodestar.functions.columns import age_band, city_key
 from lodestar.operators import relational as rel
+from lodestar.sources import reports
 from lodestar.sources.tables import USERS, read_table, table_path
+from lodestar.workspace import run_folder
 
 USER_COLUMNS = ["id", "name", "age", "city", "signupDate"]
 # The declared columns of a users report.
@@ -126,9 +128,23 @@ def users_report(spark: SparkSession, tables: str) -> UsersReport:
     )
 
 
+def write_users_report(spark: SparkSession, tables: str, folder: str) -> UsersReport:
+    """Writes the report's sections under ``folder``: ``summary`` (row
+    count, count aged 25 or more, schema; one scan), ``adults`` and
+    ``names_and_cities`` tables, and ``city_counts``."""
+    report = users_report(spark, tables)
+    reports.write_summary(spark, folder, "summary", {**report.counts(), "schema": report.schema})
+    reports.write_table(report.adults, folder, "adults")
+    reports.write_table(report.names_and_cities, folder, "names_and_cities")
+    reports.write_table(report.city_counts, folder, "city_counts")
+    return report
+
+
 def users_report_cities(spark: SparkSession, tables: str) -> DataFrame:
-    """The per-city section of the users report."""
-    return users_report(spark, tables).city_counts
+    """Runs the users report and returns its per-city section as written."""
+    folder = run_folder(spark, "users_report")
+    write_users_report(spark, tables, folder)
+    return spark.read.parquet(f"{folder}/city_counts")
 
 
 def scan_csv_header(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
