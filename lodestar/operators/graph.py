@@ -1,24 +1,37 @@
 """Graph iterations expressed as DataFrame joins.
 
 Both algorithms run a driver loop of distributed steps. Each step's result is
-checkpointed (reliably, to ``spark.checkpoint.dir``) so lineage stays short
-and a lost executor only recomputes one step; only a few counts per step reach
-the driver.
+written as a Parquet table under the session's ``spark.checkpoint.dir`` and
+read back, so lineage stays short, a lost executor only recomputes one step,
+and each step is computed once (an eager ``checkpoint()`` would compute it
+twice: once to count, once to write). Only a few numbers per step reach the
+driver.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.workspace import shared_root
+from lodestar.workspace import run_folder
 
 ROOT, OK, BROKEN, CYCLE = "root", "ok", "broken", "cycle"
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+class _Steps:
+    """Numbered step tables under one run folder."""
+
+    def __init__(self, spark, job: str):
+        self.spark = spark
+        self.folder = run_folder(spark, job)
+        self.counter = itertools.count()
+
+    def cut(self, df: DataFrame) -> DataFrame:
+        path = f"{self.folder}/step-{next(self.counter):05d}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
 
 def resolve_roots(links: DataFrame, id_col: str = "id", parent_col: str = "parent") -> DataFrame:
@@ -37,25 +50,21 @@ def resolve_roots(links: DataFrame, id_col: str = "id", parent_col: str = "paren
     remain, every round resolves at least one node (the last pending node of
     each chain), so a round that resolves nothing leaves only nodes that lead
     into a cycle."""
+    steps = _Steps(links.sparkSession, "resolve_roots")
     nodes = links.select(F.col(id_col).alias("id"), F.col(parent_col).alias("ptr"))
     known = nodes.select(F.col("id").alias("ptr"), F.lit(True).alias("_known"))
-    start = nodes.join(known, "ptr", "left")
-    terminal = start.where(F.col("ptr").isNull() | F.col("_known").isNull())
-    resolved_parts = [
-        _checkpoint(
-            terminal.select(
-                "id",
-                F.when(F.col("ptr").isNull(), F.col("id")).alias("root_id"),
-                F.when(F.col("ptr").isNull(), F.lit(0)).alias("depth"),
-                F.when(F.col("ptr").isNull(), F.lit(ROOT)).otherwise(F.lit(BROKEN)).alias("status"),
-            )
-        )
-    ]
-    pending = _checkpoint(
-        start.where(F.col("ptr").isNotNull() & F.col("_known").isNotNull()).select("id", "ptr", F.lit(1).alias("dist"))
+    start = steps.cut(nodes.join(known, "ptr", "left"))
+    is_terminal = F.col("ptr").isNull() | F.col("_known").isNull()
+    resolved = start.where(is_terminal).select(
+        "id",
+        F.when(F.col("ptr").isNull(), F.col("id")).alias("root_id"),
+        F.when(F.col("ptr").isNull(), F.lit(0)).alias("depth"),
+        F.when(F.col("ptr").isNull(), F.lit(ROOT)).otherwise(F.lit(BROKEN)).alias("status"),
     )
-    resolved = resolved_parts[0]
-    while not pending.isEmpty():
+    pending = start.where(~is_terminal).select("id", "ptr", F.lit(1).alias("dist"))
+    parts = [resolved]
+    held = []
+    for round_no in itertools.count(1):
         state = resolved.select(
             "id", "root_id", "depth", "status", F.lit(None).cast("bigint").alias("ptr"), F.lit(None).cast("int").alias("dist")
         ).unionByName(
@@ -64,35 +73,49 @@ def resolve_roots(links: DataFrame, id_col: str = "id", parent_col: str = "paren
                 F.lit(None).cast("string").alias("status"), "ptr", "dist",
             )
         )
-        step = pending.alias("u").join(state.alias("s"), F.col("u.ptr") == F.col("s.id"))
-        reached = F.col("s.status").isin(ROOT, OK)
-        newly = _checkpoint(
-            step.where(F.col("s.status").isNotNull()).select(
-                F.col("u.id").alias("id"),
-                F.when(reached, F.col("s.root_id")).alias("root_id"),
-                F.when(reached, F.col("u.dist") + F.col("s.depth")).alias("depth"),
-                F.when(reached, F.lit(OK)).otherwise(F.col("s.status")).alias("status"),
-            )
+        step = pending.alias("u").join(state.alias("s"), F.col("u.ptr") == F.col("s.id")).select(
+            F.col("u.id").alias("id"), F.col("u.dist").alias("dist"), F.col("s.status").alias("s_status"),
+            F.col("s.root_id").alias("s_root"), F.col("s.depth").alias("s_depth"), F.col("s.ptr").alias("s_ptr"),
+            F.col("s.dist").alias("s_dist"),
         )
-        if newly.isEmpty():
-            resolved_parts.append(
-                pending.select(
-                    "id", F.lit(None).cast("bigint").alias("root_id"), F.lit(None).cast("int").alias("depth"),
-                    F.lit(CYCLE).alias("status"),
+        # Persist each round and write a table every third round: the plan
+        # stays a few rounds deep and each round is computed once.
+        if round_no % 3 == 0:
+            step = steps.cut(step)
+        else:
+            step = step.persist()
+            held.append(step)
+        counts = {r[0]: r[1] for r in step.groupBy(F.col("s_status").isNull()).count().collect()}
+        if counts.get(False, 0) == 0:
+            if counts.get(True, 0):
+                parts.append(
+                    pending.select(
+                        "id", F.lit(None).cast("bigint").alias("root_id"), F.lit(None).cast("int").alias("depth"),
+                        F.lit(CYCLE).alias("status"),
+                    )
                 )
-            )
             break
-        resolved_parts.append(newly)
+        reached = F.col("s_status").isin(ROOT, OK)
+        newly = step.where(F.col("s_status").isNotNull()).select(
+            "id",
+            F.when(reached, F.col("s_root")).alias("root_id"),
+            F.when(reached, F.col("dist") + F.col("s_depth")).alias("depth"),
+            F.when(reached, F.lit(OK)).otherwise(F.col("s_status")).alias("status"),
+        )
+        parts.append(newly)
         resolved = resolved.unionByName(newly)
-        pending = _checkpoint(
-            step.where(F.col("s.status").isNull()).select(
-                F.col("u.id").alias("id"), F.col("s.ptr").alias("ptr"), (F.col("u.dist") + F.col("s.dist")).alias("dist")
-            )
+        pending = step.where(F.col("s_status").isNull()).select(
+            "id", F.col("s_ptr").alias("ptr"), (F.col("dist") + F.col("s_dist")).alias("dist")
         )
-    out = resolved_parts[0]
-    for part in resolved_parts[1:]:
+        if counts.get(True, 0) == 0:
+            break
+    out = parts[0]
+    for part in parts[1:]:
         out = out.unionByName(part)
-    return out.select("id", "root_id", F.col("depth").cast("int"), "status")
+    result = steps.cut(out.select("id", "root_id", F.col("depth").cast("int"), "status"))
+    for df in held:
+        df.unpersist()
+    return result
 
 
 def pagerank(
@@ -115,10 +138,11 @@ def pagerank(
     with ranks and one aggregate by destination, plus a single-row aggregate
     (change and dangling mass) returned to the driver."""
     spark = edges.sparkSession
+    steps = _Steps(spark, "pagerank")
     weighted = edges.groupBy(F.col(src).alias("src"), F.col(dst).alias("dst")).agg(F.count(F.lit(1)).alias("w"))
     out_w = weighted.groupBy("src").agg(F.sum("w").alias("out_w"))
-    links = _checkpoint(weighted.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("share")))
-    nodes = _checkpoint(
+    links = steps.cut(weighted.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("share")))
+    nodes = steps.cut(
         links.select(F.col("src").alias("node")).union(links.select(F.col("dst").alias("node"))).distinct()
         .join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("dangling")), "node", "left")
         .select("node", F.col("dangling").isNull().alias("dangling"))
@@ -138,7 +162,7 @@ def pagerank(
         new = nodes.join(contrib, "node", "left").select(
             "node", "dangling", (F.lit(base) + damping * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank")
         )
-        new = _checkpoint(new) if i % checkpoint_every == 0 else new.persist()
+        new = steps.cut(new) if i % checkpoint_every == 0 else new.persist()
         stats = (
             new.join(current.select("node", F.col("rank").alias("old")), "node")
             .agg(

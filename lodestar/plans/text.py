@@ -17,7 +17,7 @@ from lodestar.operators import text as txt
 from lodestar.sources.tables import TEXT_FILES, read_table, table_path
 from lodestar.sources.text import line_array, split_lines
 
-# Terms counted by the reference text programs: two letters, then two words.
+# Terms of the keyword line report: two single letters, then two words.
 REPORT_TERMS = ("a", "b", "spark", "scala")
 # Default terms of the one-pass keyword count.
 DEFAULT_TERMS = ("a", "b", "the", "Spark", "spark", "scala", "%", ".", "naïve", "zzqx")
