@@ -385,6 +385,44 @@ def sample_posts_by_type(spark: SparkSession, tables: str, fraction: float = 0.0
     return sketches.bernoulli_sample(posts(spark, tables), fraction, seed)
 
 
+# --- trends -------------------------------------------------------------------
+
+
+def tag_growth_by_year(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct questions per normalized tag (trimmed, lower-cased, empty
+    left out) and UTC creation year, with the change from the tag's previous
+    year that has questions (NULL for its first year). The window runs per
+    tag over at most one row per year."""
+    q = posts(spark, tables).where((F.col("postTypeId") == QUESTION) & F.col("tag").isNotNull())
+    norm = F.lower(F.trim(F.col("tag")))
+    year = F.year(utc_month("creationDate"))
+    per_year = (
+        q.select(norm.alias("tag"), year.alias("year"), "id")
+        .where(F.col("tag") != "")
+        .groupBy("tag", "year")
+        .agg(F.count_distinct("id").alias("n_questions"))
+    )
+    w = Window.partitionBy("tag").orderBy("year")
+    return per_year.select(
+        "tag", "year", "n_questions", (F.col("n_questions") - F.lag("n_questions").over(w)).alias("change")
+    )
+
+
+def answer_latency_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Per tag (NULL its own group), approximate 50th, 90th and 99th
+    percentile of hours from a question's creation to its first answer, from
+    mergeable quantile summaries (rank error at most 1/10000 of the tag's
+    answered questions); a fixed-size buffer per tag and task, whatever the
+    tag's size."""
+    p = posts(spark, tables)
+    questions = p.where(F.col("postTypeId") == QUESTION).select("id", "tag", "creationDate").distinct()
+    first_answer = p.where((F.col("postTypeId") == ANSWER) & F.col("parentId").isNotNull()).groupBy(
+        F.col("parentId").alias("id")
+    ).agg(F.min("creationDate").alias("first_answer"))
+    timed = questions.join(first_answer, "id").select("tag", hours_between("first_answer", "creationDate").alias("hours"))
+    return sketches.approx_quantiles_by(timed, ["tag"], "hours", [0.5, 0.9, 0.99], ["p50_hours", "p90_hours", "p99_hours"])
+
+
 # --- reference SQL (DuckDB dialect) over the raw ``posts`` and ``users`` tables ---
 
 POPULAR_TAGS_SQL = """
@@ -533,3 +571,19 @@ WITH d AS (SELECT DISTINCT * FROM posts)
 SELECT q.ownerUserId AS src, a.ownerUserId AS dst FROM d a JOIN d q ON a.parentId = q.id
 WHERE a.postTypeId = 2 AND q.postTypeId = 1 AND a.ownerUserId IS NOT NULL AND q.ownerUserId IS NOT NULL
 """
+
+TAG_GROWTH_BY_YEAR_SQL = """
+WITH y AS (
+  SELECT lower(trim(tag)) AS tag, year(timezone('UTC', creationDate)) AS year, count(DISTINCT id) AS n_questions
+  FROM posts WHERE postTypeId = 1 AND tag IS NOT NULL AND trim(tag) <> '' GROUP BY ALL)
+SELECT tag, year, n_questions, n_questions - lag(n_questions) OVER (PARTITION BY tag ORDER BY year) AS change FROM y
+"""
+
+ANSWER_LATENCY_HOURS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM posts),
+q AS (SELECT DISTINCT id, tag, creationDate FROM d WHERE postTypeId = 1),
+fa AS (SELECT parentId, min(creationDate) AS first_answer FROM d
+       WHERE postTypeId = 2 AND parentId IS NOT NULL GROUP BY parentId)
+SELECT q.tag, (epoch_us(fa.first_answer) - epoch_us(q.creationDate)) / 3600000000.0 AS hours
+FROM q JOIN fa ON fa.parentId = q.id
+"""

@@ -35,3 +35,35 @@ def test_matches_reference_sql(spark, job, sql, ordered, scale):
 
     tables = os.path.join(data_root(), scale)
     assert_same_rows(job(spark, tables), tables, sql, ordered=ordered)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_tag_growth_by_year(spark, scale):
+    import os
+
+    from tests.conftest import data_root
+
+    tables = os.path.join(data_root(), scale)
+    assert_same_rows(P.tag_growth_by_year(spark, tables), tables, P.TAG_GROWTH_BY_YEAR_SQL)
+
+
+def test_answer_latency_quantiles_rank_error(spark):
+    import os
+    from collections import defaultdict
+
+    from tests.compare import duck_rows
+    from tests.conftest import data_root
+
+    tables = os.path.join(data_root(), "sf0.01")
+    _, rows = duck_rows(tables, P.ANSWER_LATENCY_HOURS_SQL)
+    by_tag = defaultdict(list)
+    for tag, hours in rows:
+        by_tag[tag].append(hours)
+    got = {r.tag: r for r in P.answer_latency_quantiles(spark, tables).collect()}
+    assert got.keys() == by_tag.keys()
+    for tag, values in by_tag.items():
+        n = len(values)
+        for q, v in ((0.5, got[tag].p50_hours), (0.9, got[tag].p90_hours), (0.99, got[tag].p99_hours)):
+            assert any(abs(v - x) < 1e-6 for x in values)
+            assert sum(x <= v + 1e-9 for x in values) >= (q - 0.01) * n
+            assert sum(x >= v - 1e-9 for x in values) >= (1 - q - 0.01) * n
