@@ -270,39 +270,34 @@ def answer_latency_by_tag(spark: SparkSession, tables: str) -> DataFrame:
 def exact_median_by(df: DataFrame, key: str, value: str, count_alias: str, median_alias: str) -> DataFrame:
     """Exact median of ``value`` per ``key`` without holding a group in one task.
 
-    Each row's position inside its key comes from a range-partitioned sort
-    (a hot key is spread over many tasks, see ``_positions``); only the one or
-    two middle rows per key are then kept and averaged."""
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(count_alias))
-    ranked = rel.join_null_safe(_positions(df, key, value), counts, [key])
+    Rows are range-partitioned by (key, value), so a hot key is spread over
+    many tasks, and written once as a table with their partition number (the
+    positions below must all come from that one placement). A row's position
+    in its key is its number within (partition, key) plus the rows of that
+    key in earlier partitions, a small table with one row per partition and
+    key. Only the one or two middle rows per key are then kept and averaged
+    (for an even count, the mean of the two middle values)."""
+    spark = df.sparkSession
+    path = f"{run_folder(spark, 'exact_median')}/placed"
+    placed_rows = df.select(key, value).repartitionByRange(F.col(key).asc_nulls_first(), F.col(value))
+    placed_rows.withColumn("_part", F.spark_partition_id()).write.mode("overwrite").parquet(path)
+    placed = spark.read.parquet(path)
+    local = placed.withColumn("_local", F.row_number().over(Window.partitionBy("_part", key).orderBy(value)))
+    part_counts = placed.groupBy("_part", key).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = part_counts.select(
+        "_part",
+        key,
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_n").over(Window.partitionBy(key)).alias(count_alias),
+    )
+    ranked = rel.join_null_safe(local, offsets, ["_part", key]).withColumn("_pos", F.col("_local") + F.col("_offset"))
     lo = F.floor((F.col(count_alias) + 1) / 2)
     hi = F.floor(F.col(count_alias) / 2) + 1
     middle = ranked.where((F.col("_pos") == lo) | (F.col("_pos") == hi))
     return middle.groupBy(key, count_alias).agg(F.avg(value).alias(median_alias))
 
 
-def _positions(df: DataFrame, key: str, value: str) -> DataFrame:
-    """1-based position of each row within its key by ``value``, computed from
-    a range-partitioned global sort: per-partition counts per key (a small
-    table) give each partition's offset, then positions are local row numbers
-    plus that offset."""
-    sorted_df = df.select(key, value).repartitionByRange(F.col(key).asc_nulls_first(), F.col(value)).withColumn(
-        "_part", F.spark_partition_id()
-    )
-    local = sorted_df.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part", key).orderBy(value))
-    )
-    part_counts = local.groupBy("_part", key).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = part_counts.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).drop("_n")
-    return rel.join_null_safe(local, offsets, ["_part", key]).withColumn("_pos", F.col("_local") + F.col("_offset"))
-
-
 def score_histogram(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct posts per postTypeId (NULL its own group) and score range."""
     d = distinct_posts(spark, tables)

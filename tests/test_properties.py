@@ -129,3 +129,25 @@ def test_upsert_is_idempotent(spark, tmp_path_factory, records):
     for n, s, a, i, _ in rows:
         last[(n, s)] = (a, i)
     assert {(r.name, r.surname): (r.age, r.last_record_id) for r in nodes.read_nodes(spark, store, "P").collect()} == last
+
+
+@SETTINGS
+@given(
+    st.lists(st.floats(-50, 50, allow_nan=False), min_size=1, max_size=300),
+    st.lists(st.tuples(st.sampled_from(["b", None]), st.floats(-5, 5, allow_nan=False)), max_size=20),
+)
+def test_exact_median_with_a_hot_key(spark, hot, others):
+    import statistics
+
+    from lodestar.plans.posts import exact_median_by
+
+    rows = [("a", v) for v in hot] + others
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r.k: (r.n, r.m) for r in exact_median_by(df, "k", "v", "n", "m").collect()}
+    groups = {}
+    for k, v in rows:
+        groups.setdefault(k, []).append(v)
+    assert got.keys() == groups.keys()
+    for k, vs in groups.items():
+        assert got[k][0] == len(vs)
+        assert abs(got[k][1] - statistics.median(vs)) < 1e-9
