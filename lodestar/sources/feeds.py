@@ -86,9 +86,12 @@ def feed_problem(body: str | Column, doc: Column) -> Column:
 def parsed_files(files: DataFrame, keep: Sequence[str] = ("file_id", "file_path", "feed_year", "fetchedAt")) -> DataFrame:
     """One row per feed file: ``keep`` columns, ``valid``, ``problem``,
     ``n_items`` (NULL when not valid) and the parsed ``items`` array."""
-    doc = parse_feed("body")
+    # The parsed document comes out of a one-element generator: filters on
+    # its fields then stay above the parse instead of being pushed below it
+    # with the parse copied into them, so every body is parsed exactly once.
+    doc = F.inline(F.array(F.struct(parse_feed("body").alias("_doc"))))
     return (
-        files.select(*keep, "body", doc.alias("_doc"))
+        files.select(*keep, "body", doc)
         .withColumn("problem", feed_problem("body", F.col("_doc")))
         .withColumn("valid", F.col("problem").isNull() | (F.col("problem") == "empty_items"))
         .withColumn("items", F.when(F.col("valid"), F.col("_doc.CVE_Items")))
