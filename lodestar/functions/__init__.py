@@ -5,6 +5,7 @@ from lodestar.functions.columns import (
     city_key,
     cvss_v3_band,
     digits_only,
+    extract_fields,
     first_field,
     hours_between,
     int32_or_null,
@@ -20,6 +21,7 @@ __all__ = [
     "city_key",
     "cvss_v3_band",
     "digits_only",
+    "extract_fields",
     "first_field",
     "hours_between",
     "int32_or_null",

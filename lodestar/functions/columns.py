@@ -52,6 +52,12 @@ def first_field(array_col: str | Column, field: str) -> Column:
     return F.get(_col(array_col), 0).getField(field)
 
 
+def extract_fields(paths: dict[str, str]) -> list[Column]:
+    """Struct paths lifted to named columns, e.g. ``{"ID":
+    "cve.CVE_data_meta.ID"}``. A NULL anywhere along a path gives NULL."""
+    return [F.col(path).alias(alias) for alias, path in paths.items()]
+
+
 def cvss_v3_band(score: str | Column) -> Column:
     """Severity band of a CVSS v3 base score: 0.0 NONE, 0.1-3.9 LOW,
     4.0-6.9 MEDIUM, 7.0-8.9 HIGH, 9.0-10.0 CRITICAL; NULL for NULL."""

@@ -89,6 +89,13 @@ def union_all(dfs: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, dfs)
 
 
+def explode_records(df: DataFrame, array_col: str, alias: str, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per element of ``array_col`` (named ``alias``) with the
+    ``keep`` columns; an empty or NULL array gives no row, a NULL element a
+    NULL row. Runs as a generator inside the scan stage."""
+    return df.select(*keep, F.explode(array_col).alias(alias))
+
+
 def profile(df: DataFrame) -> DataFrame:
     """One scan: per column its name, type, the row count and its non-NULL
     count (column_name, data_type, row_count, non_null_count)."""

@@ -128,6 +128,24 @@ def run_cve_etl(
     return invalid_files(parsed)
 
 
+def run_cve_etl_on_files(
+    spark: SparkSession,
+    template: str,
+    out: str,
+    years: Iterable[int] = fd.FEED_YEARS,
+    single_file: bool = True,
+) -> DataFrame:
+    """The yearly feed ETL over feed files on storage: ``template`` holds
+    ``{year}`` (for example ``.../nvdcve-1.1-{year}.json``). All years are read
+    in one multi-line scan with the declared schema; a missing or truncated
+    file is an error. Items are flattened to the six columns and written as
+    JSON Lines to ``out`` (one data file by default), replacing it. Returns
+    the written rows read back with the declared schema."""
+    docs = fd.read_feed_files(spark, template, years)
+    write_json(fd.flatten_cves(docs), out, single_file=single_file)
+    return read_json(spark, out, schema=fd.FLAT_SCHEMA)
+
+
 def cve_feed_etl(spark: SparkSession, tables: str) -> DataFrame:
     """The yearly feed ETL: flatten 2002-2024 into one JSON Lines file and
     read the output back with the declared six-column schema."""
