@@ -2,12 +2,15 @@
 
 Jobs that cut lineage, keep streaming checkpoints or write versioned tables
 put them under the shared folder the cluster names in ``spark.checkpoint.dir``.
-A job never picks a machine-local folder on its own: when the setting is
-missing it fails, and the caller (a test, a notebook) has to set it.
+On a cluster a job never picks a machine-local folder on its own: when the
+setting is missing it fails. Only in local mode, where the driver is the
+only executor and its disk is the shared disk, an unset setting is filled
+with a fresh temporary folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,6 +22,8 @@ def shared_root(spark: SparkSession) -> str:
     root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
     if not root:
         configured = sc.getConf().get("spark.checkpoint.dir", None)
+        if not configured and sc.master.startswith("local"):
+            configured = tempfile.mkdtemp(prefix="lodestar-")
         if configured:
             sc.setCheckpointDir(configured)
             root = sc.getCheckpointDir()
