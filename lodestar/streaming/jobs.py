@@ -18,7 +18,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lodestar.functions.columns import hours_between
 from lodestar.operators import relational as rel
-from lodestar.operators import text as txt
 from lodestar.plans import dump as dump_plans
 from lodestar.plans import persons as person_plans
 from lodestar.sources import csv_dump, feeds
