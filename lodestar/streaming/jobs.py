@@ -119,26 +119,47 @@ def read_late_posts(spark: SparkSession, out: str) -> DataFrame:
 # --- first arrival per id --------------------------------------------------------
 
 
-def _first_per_id(batch: DataFrame) -> DataFrame:
-    """Per id in one micro-batch, the row with the smallest loadedAt (other
-    columns break ties so replays pick the same row)."""
-    order = [F.unix_micros("loadedAt") * -1] + [F.col(c) for c in POSTS_COLUMNS if c not in ("id", "loadedAt")]
-    return rel.latest_per_key(batch, ["id"], order, POSTS_COLUMNS).select(*POSTS_COLUMNS)
+def _first_arrival(key, batches, state):
+    """Per id and micro-batch: emit the row with the smallest loadedAt (other
+    columns break ties) unless the id was seen in an earlier batch; remember
+    the id in the state store."""
+    if state.exists:
+        for _ in batches:
+            pass
+        return
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return
+    state.update((True,))
+    if len(frames) == 1 and len(frames[0]) == 1:
+        yield frames[0][POSTS_COLUMNS]
+        return
+    import pandas as pd
+
+    rows = pd.concat(frames, ignore_index=True)
+    order = ["loadedAt", *[c for c in POSTS_COLUMNS if c not in ("id", "loadedAt")]]
+    yield rows.sort_values(order, na_position="first", kind="mergesort").head(1)[POSTS_COLUMNS]
+
+
+def first_arrivals(posts: DataFrame) -> DataFrame:
+    """Each post id once, at its earliest arrival. The set of seen ids lives
+    in the streaming state store (one boolean per id, kept across restarts in
+    the checkpoint), so a micro-batch costs work in proportion to its own
+    rows, not to the history."""
+    return posts.groupBy("id").applyInPandasWithState(
+        _first_arrival,
+        outputStructType=POSTS_SCHEMA,
+        stateStructType="seen BOOLEAN",
+        outputMode="append",
+        timeoutConf="NoTimeout",
+    )
 
 
 def start_first_arrivals(posts: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Emits each post id once, at its earliest arrival. The set of ids seen
-    so far is the output table itself: each micro-batch keeps its first row
-    per id and drops ids written by earlier epochs (an anti join), then writes
-    its epoch folder."""
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        firsts = _first_per_id(batch)
-        seen = sinks.read_before(spark, out, "id BIGINT", epoch).select("id")
-        sinks.write_epoch(firsts.join(seen, "id", "left_anti"), out, epoch)
-
-    writer = posts.writeStream.foreachBatch(handle)
+    """Writes each id's first row into the epoch-folder table at ``out``."""
+    writer = first_arrivals(posts).writeStream.outputMode("append").foreachBatch(
+        lambda df, epoch: sinks.write_epoch(df, out, epoch)
+    )
     return _start(writer, checkpoint, available_now)
 
 
