@@ -418,6 +418,22 @@ def answer_latency_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     return sketches.approx_quantiles_by(timed, ["tag"], "hours", [0.5, 0.9, 0.99], ["p50_hours", "p90_hours", "p99_hours"])
 
 
+def author_tag_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Per author and normalized tag (trimmed, lower-cased; empty and NULL
+    left out): distinct tagged posts and their share of the author's tagged
+    posts. The window per author runs over one row per tag it used."""
+    d = posts(spark, tables).where(F.col("ownerUserId").isNotNull() & F.col("tag").isNotNull())
+    tag = F.lower(F.trim(F.col("tag")))
+    per_tag = (
+        d.select("ownerUserId", tag.alias("tag"), "id")
+        .where(F.col("tag") != "")
+        .groupBy("ownerUserId", "tag")
+        .agg(F.count_distinct("id").alias("n_posts"))
+    )
+    total = F.sum("n_posts").over(Window.partitionBy("ownerUserId"))
+    return per_tag.select("ownerUserId", "tag", "n_posts", (F.col("n_posts") / total).alias("share"))
+
+
 # --- reference SQL (DuckDB dialect) over the raw ``posts`` and ``users`` tables ---
 
 POPULAR_TAGS_SQL = """
@@ -582,3 +598,10 @@ fa AS (SELECT parentId, min(creationDate) AS first_answer FROM d
 SELECT q.tag, (epoch_us(fa.first_answer) - epoch_us(q.creationDate)) / 3600000000.0 AS hours
 FROM q JOIN fa ON fa.parentId = q.id
 """
+
+AUTHOR_TAG_PROFILE_SQL = """
+WITH t AS (
+  SELECT ownerUserId, lower(trim(tag)) AS tag, count(DISTINCT id) AS n_posts FROM posts
+  WHERE ownerUserId IS NOT NULL AND tag IS NOT NULL AND trim(tag) <> '' GROUP BY ALL)
+SELECT ownerUserId, tag, n_posts, n_posts / sum(n_posts) OVER (PARTITION BY ownerUserId) AS share FROM t
+"""

@@ -88,6 +88,26 @@ def users_conflicting_ids(spark: SparkSession, tables: str) -> DataFrame:
     return per_id.where(F.col("n_rows") > 1).select("id", F.col("n_rows").cast("bigint"), "n_versions")
 
 
+def latest_users(df: DataFrame) -> DataFrame:
+    """One row per user id: the row with the latest signupDate; ties by the
+    greatest name, age, city (NULL lowest). One hash aggregate by id."""
+    order = [F.col(c) for c in ["signupDate", "name", "age", "city"]]
+    return rel.latest_per_key(df, ["id"], order, USER_COLUMNS).select(*USER_COLUMNS)
+
+
+def users_dedup(spark: SparkSession, tables: str) -> DataFrame:
+    """Writes a clean users table (one row per id, latest signup) and, aside,
+    every distinct version of ids that have several; returns the clean
+    table as written."""
+    folder = run_folder(spark, "users_dedup")
+    u = users(spark, tables)
+    reports.write_table(latest_users(u), folder, "users")
+    versions = u.distinct()
+    n_versions = versions.groupBy("id").agg(F.count(F.lit(1)).alias("n_versions")).where(F.col("n_versions") > 1)
+    reports.write_table(versions.join(n_versions, "id"), folder, "conflicting_versions")
+    return spark.read.parquet(f"{folder}/users")
+
+
 @dataclass
 class UsersReport:
     """The users report: every part is a lazy DataFrame."""
@@ -186,3 +206,10 @@ SELECT CASE WHEN trim(city) = '' THEN NULL ELSE lower(regexp_replace(trim(city),
        count(*) AS user_count, count(DISTINCT city) AS n_spellings
 FROM users GROUP BY 1
 """
+USERS_DEDUP_SQL = """
+SELECT id, name, age, city, signupDate FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY signupDate DESC, name DESC NULLS LAST,
+                               age DESC NULLS LAST, city DESC NULLS LAST) AS rn
+  FROM users) r
+WHERE rn = 1
+"""

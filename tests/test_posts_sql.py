@@ -23,6 +23,7 @@ CASES = [
     (P.answer_latency_by_tag, P.ANSWER_LATENCY_BY_TAG_SQL, False),
     (P.score_histogram, P.SCORE_HISTOGRAM_SQL, False),
     (P.posts_dedup, P.POSTS_DEDUP_SQL, False),
+    (P.author_tag_profile, P.AUTHOR_TAG_PROFILE_SQL, False),
 ]
 
 

@@ -19,6 +19,7 @@ CASES = [
     (U.users_conflicting_ids, U.USERS_CONFLICTING_IDS_SQL, False),
     (U.city_counts_normalized, U.CITY_COUNTS_NORMALIZED_SQL, False),
     (U.users_report_cities, U.COUNT_BY_KEY_SQL, False),
+    (U.users_dedup, U.USERS_DEDUP_SQL, False),
 ]
 
 
@@ -36,3 +37,14 @@ def test_report_counts_come_from_one_scan(spark):
     assert counts["row_count"] == report.names_and_cities.count()
     assert counts["adult_count"] == report.adults.count()
     assert report.schema == "struct<id:bigint,name:string,age:int,city:string>"
+
+
+def test_users_dedup_writes_conflicting_versions_aside(spark):
+    tables = os.path.join(data_root(), "odd")
+    clean = U.users_dedup(spark, tables)
+    folder = clean.inputFiles()[0].rsplit("/users/", 1)[0]
+    aside = spark.read.parquet(f"{folder}/conflicting_versions")
+    expected = {r.id: r.n_versions for r in U.users_conflicting_ids(spark, tables).collect() if r.n_versions > 1}
+    got = {r.id: r["count"] for r in aside.groupBy("id").count().collect()}
+    assert got == expected
+    assert clean.count() == clean.select("id").distinct().count()
