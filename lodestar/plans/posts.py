@@ -434,6 +434,34 @@ def author_tag_profile(spark: SparkSession, tables: str) -> DataFrame:
     return per_tag.select("ownerUserId", "tag", "n_posts", (F.col("n_posts") / total).alias("share"))
 
 
+def question_resolution_time(spark: SparkSession, tables: str) -> DataFrame:
+    """Per tag (as stored, NULL its own group): questions whose accepted
+    answer is a real answer to them, and the exact median hours from the
+    question's creation to that answer's creation. Questions and answers are
+    distinct (id, tag, creationDate) and (id, parentId, creationDate) rows."""
+    p = posts(spark, tables)
+    accepted = (
+        p.where((F.col("postTypeId") == QUESTION) & digits_only("acceptedAnswer"))
+        .select(
+            F.col("id").alias("question_id"),
+            "tag",
+            F.col("creationDate").alias("asked"),
+            F.col("acceptedAnswer").try_cast("bigint").alias("answer_id"),
+        )
+        .where(F.col("answer_id").isNotNull())
+        .distinct()
+    )
+    answers = (
+        p.where(F.col("postTypeId") == ANSWER)
+        .select(F.col("id").alias("answer_id"), F.col("parentId").alias("question_id"), F.col("creationDate").alias("answered"))
+        .distinct()
+    )
+    timed = accepted.join(answers, ["question_id", "answer_id"]).select(
+        "tag", hours_between("answered", "asked").alias("hours")
+    )
+    return exact_median_by(timed, "tag", "hours", count_alias="n_resolved", median_alias="median_hours")
+
+
 # --- reference SQL (DuckDB dialect) over the raw ``posts`` and ``users`` tables ---
 
 POPULAR_TAGS_SQL = """
@@ -605,3 +633,15 @@ WITH t AS (
   WHERE ownerUserId IS NOT NULL AND tag IS NOT NULL AND trim(tag) <> '' GROUP BY ALL)
 SELECT ownerUserId, tag, n_posts, n_posts / sum(n_posts) OVER (PARTITION BY ownerUserId) AS share FROM t
 """
+
+QUESTION_RESOLUTION_TIME_SQL = """
+WITH q AS (SELECT DISTINCT id AS question_id, tag, creationDate AS asked,
+                  TRY_CAST(acceptedAnswer AS BIGINT) AS answer_id
+           FROM posts WHERE postTypeId = 1 AND regexp_full_match(acceptedAnswer, '[0-9]+')),
+a AS (SELECT DISTINCT id AS answer_id, parentId AS question_id, creationDate AS answered
+      FROM posts WHERE postTypeId = 2)
+SELECT q.tag, count(*) AS n_resolved,
+       median((epoch_us(a.answered) - epoch_us(q.asked)) / 3600000000.0) AS median_hours
+FROM q JOIN a ON a.question_id = q.question_id AND a.answer_id = q.answer_id
+WHERE q.answer_id IS NOT NULL GROUP BY q.tag
+"""

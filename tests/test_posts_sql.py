@@ -24,6 +24,7 @@ CASES = [
     (P.score_histogram, P.SCORE_HISTOGRAM_SQL, False),
     (P.posts_dedup, P.POSTS_DEDUP_SQL, False),
     (P.author_tag_profile, P.AUTHOR_TAG_PROFILE_SQL, False),
+    (P.question_resolution_time, P.QUESTION_RESOLUTION_TIME_SQL, False),
 ]
 
 
