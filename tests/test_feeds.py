@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from lodestar.plans import feeds as FD
-from tests import feeds_reference as ref
+from tests import feeds_brute as ref
 from tests.conftest import data_root
 
 FLAT = ["ID", "Description", "baseScore", "baseSeverity", "exploitabilityScore", "impactScore"]

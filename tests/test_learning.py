@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from lodestar.plans import learning as L
-from tests import feeds_reference as ref
+from tests import feeds_brute as ref
 from tests.conftest import data_root
 
 SEVERITIES = {"LOW", "MEDIUM", "HIGH", "CRITICAL"}

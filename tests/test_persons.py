@@ -8,7 +8,7 @@ import pytest
 
 from lodestar.plans import persons as PP
 from lodestar.sources import nodes
-from tests import persons_reference as ref
+from tests import persons_brute as ref
 from tests.conftest import data_root
 
 

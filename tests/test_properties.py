@@ -12,7 +12,7 @@ from lodestar.operators import relational as rel
 from lodestar.plans import dump
 from lodestar.sources import csv_dump, feeds, nodes
 from lodestar.sources.text import split_lines
-from tests import dump_reference as ref
+from tests import dump_brute as ref
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 
