@@ -103,14 +103,19 @@ def upsert_resolved(
     props: Sequence[str],
     order_by: str,
     marker: int | None = None,
+    previous: int | None = None,
 ) -> int:
     """Merge already resolved batch values (see ``resolve_batches``) into the
-    ``label`` table as one new version; returns the version number."""
+    ``label`` table as one new version; returns the version number.
+    ``previous`` is the latest committed version when the caller knows it
+    (0 for none), which skips reading the commit log."""
     table = label_table(root, label)
-    last = versioned.latest(spark, table)
-    old = None if last is None else versioned.read_at(spark, table, last[0])
+    if previous is None:
+        last = versioned.latest(spark, table)
+        previous = 0 if last is None else last[0]
+    old = None if previous == 0 else versioned.read_at(spark, table, previous)
     merged = merge_nodes(old, resolved, keys, props, order_by)
-    return versioned.commit(spark, table, merged, marker=marker, previous=0 if last is None else last[0])
+    return versioned.commit(spark, table, merged, marker=marker, previous=previous)
 
 
 def upsert_nodes(
