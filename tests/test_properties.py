@@ -151,3 +151,38 @@ def test_exact_median_with_a_hot_key(spark, hot, others):
     for k, vs in groups.items():
         assert got[k][0] == len(vs)
         assert abs(got[k][1] - statistics.median(vs)) < 1e-9
+
+
+words_text = st.lists(st.sampled_from(["Spark", "spark", "a.b", "é", " ", "\t", "\n", "\r\n", " ", " ", "x"]), max_size=25).map("".join)
+
+
+@SETTINGS
+@given(st.lists(words_text, min_size=1, max_size=12))
+def test_word_frequencies_match_python_split(spark, contents):
+    from lodestar.operators import text as txt
+
+    df = spark.createDataFrame(list(enumerate(contents)), "file_id long, content string")
+    got = {r.word: (r.occurrences, r.n_files) for r in txt.word_frequencies(df, "content", "file_id").collect()}
+    occ, files = Counter(), {}
+    for i, c in enumerate(contents):
+        for w in c.split():
+            occ[w] += 1
+            files.setdefault(w, set()).add(i)
+    assert got == {w: (n, len(files[w])) for w, n in occ.items()}
+
+
+cities = st.lists(st.sampled_from(["New", "new", "NEW", "York", " ", "  ", "\t", " ", "Zürich", "ZÜRICH"]), max_size=6).map("".join)
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), cities), min_size=1, max_size=40))
+def test_city_key_folds_case_and_white_space(spark, values):
+    from lodestar.functions.columns import city_key
+
+    df = spark.createDataFrame([(v,) for v in values], "city string")
+    got = [r.k for r in df.select(city_key("city").alias("k")).collect()]
+    expected = []
+    for v in values:
+        folded = None if v is None else " ".join(v.split()).lower()
+        expected.append(folded or None)
+    assert got == expected
