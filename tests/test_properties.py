@@ -186,3 +186,25 @@ def test_city_key_folds_case_and_white_space(spark, values):
         folded = None if v is None else " ".join(v.split()).lower()
         expected.append(folded or None)
     assert got == expected
+
+
+json_value = st.one_of(st.none(), st.integers(-5, 200), st.text(alphabet="aZé ", max_size=4))
+person = st.fixed_dictionaries({}, optional={"name": json_value, "surname": json_value, "age": st.one_of(st.none(), st.integers(0, 120)), "city": json_value, "x": st.integers()})
+
+
+def person_line():
+    encoded = st.builds(lambda o, a: json.dumps(o, ensure_ascii=a), person, st.booleans())
+    padded = st.builds(lambda l, p: p + l + p, encoded, st.sampled_from(["", " ", "  "]))
+    broken = encoded.map(lambda l: l[:-1])
+    return st.one_of(padded, broken, st.just("[1, 2]"), st.just('{"name": "a"} tail'), st.just(""))
+
+
+@SETTINGS
+@given(st.lists(person_line(), min_size=1, max_size=40))
+def test_person_lines_match_python_json(spark, lines):
+    from lodestar.plans import persons
+    from tests import persons_brute as brute
+
+    df = spark.createDataFrame([(i, 1, l) for i, l in enumerate(lines)], "record_id long, batch_id long, line string")
+    got = {r.record_id: r.reason for r in persons.classify(df).collect()}
+    assert got == {i: brute.reason(l) for i, l in enumerate(lines)}
