@@ -38,6 +38,7 @@ def test_csv_readers(spark, tmp_path):
     inferred = read_csv(spark, str(tmp_path / "posts.csv"))
     assert inferred.columns[:6] == ["_c0", "_c1", "_c2", "_c3", "_c4", "_c5"]
     assert dict(inferred.dtypes)["_c1"] == "int"
+    # Made-up users with a header in another column order.
     (tmp_path / "users.csv").write_text("city,age,name,id\nParis,30,Ann,1\n,24,Bob,2\n")
     users = read_csv(spark, str(tmp_path / "users.csv"), "id INT, name STRING, age INT, city STRING", header=True)
     # The header's names are ignored: cells bind by position, so these rows,
