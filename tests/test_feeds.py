@@ -145,3 +145,28 @@ def test_description_languages(spark, tables, expected_items):
     firsts = Counter(i["langs"][0] for i in expected_items if i["langs"])
     got = {r.lang: (r.n_entries, r.n_first) for r in FD.cve_description_languages(spark, tables).collect()}
     assert got == {k: (entries[k], firsts.get(k, 0)) for k in entries}
+
+
+def test_incremental_merge_reruns_and_late_files(spark, tables, frame, expected_items, tmp_path):
+    from pyspark.sql import functions as F
+
+    from lodestar.sources import versioned
+
+    files = FD.feed_files(spark, tables)
+    table = str(tmp_path / "merged")
+    ordered = sorted(zip(frame.fetchedAt, frame.file_id))
+    first_half = [int(f) for _, f in ordered[: len(ordered) // 2]]
+    FD.merge_feed_files(spark, files.where(F.col("file_id").isin(first_half)), table)
+    FD.merge_feed_files(spark, files, table)
+    once = Counter(tuple(r) for r in versioned.read_version(spark, table).collect())
+    FD.merge_feed_files(spark, files, table)
+    assert Counter(tuple(r) for r in versioned.read_version(spark, table).collect()) == once
+    best = {}
+    for i in expected_items:
+        if i["ID"] is None:
+            continue
+        key = (i["fetchedAt"], i["file_id"], i["item_pos"])
+        if i["ID"] not in best or key > best[i["ID"]][0]:
+            best[i["ID"]] = (key, i["file_id"])
+    got = {r.ID: r.file_id for r in versioned.read_version(spark, table).collect()}
+    assert got == {k: v[1] for k, v in best.items()}
