@@ -123,6 +123,6 @@ def redact(docs: DataFrame) -> DataFrame:
 
     @F.arrow_udf("string")
     def clean(texts: pa.Array) -> pa.Array:
-        return pa.array([t and redacted(t, all_spans(t)[1]) for t in map(pa.Scalar.as_py, texts)], pa.string())
+        return pa.array([t and redacted(t, all_spans(t)[1]) for t in texts.to_pylist()], pa.string())
 
     return docs.withColumn("text", clean("text"))
