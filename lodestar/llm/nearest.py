@@ -83,7 +83,7 @@ def unit(vectors: pd.Series | list) -> np.ndarray:
 
 
 def nearest(
-    vectors: DataFrame, queries: DataFrame, k: int = 5, trees: int = 6, leaf_rows: int = 128, visited: int = 160,
+    vectors: DataFrame, queries: DataFrame, k: int = 5, trees: int = 6, leaf_rows: int = 128, visited: int = 320,
     sample: int = 20_000, seed: int = 11,
 ) -> DataFrame:
     """The ``k`` vectors of greatest cosine found for every query.
