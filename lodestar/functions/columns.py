@@ -25,7 +25,7 @@ def is_int32_text(c: str | Column) -> Column:
     whose value fits a signed 32-bit integer, exactly as written (no spaces,
     no plus sign, no decimal point)."""
     c = _col(c)
-    return c.rlike(r"^-?[0-9]+$") & _try_cast(c, "int").isNotNull()
+    return c.rlike(r"^-?[0-9]+\z") & _try_cast(c, "int").isNotNull()
 
 
 def _try_cast(c: Column, type_name: str) -> Column:
@@ -36,12 +36,12 @@ def int32_or_null(c: str | Column) -> Column:
     """The 32-bit integer written in a text cell, or NULL when the cell is not
     an optional minus sign and digits within range."""
     c = _col(c)
-    return F.when(c.rlike(r"^-?[0-9]+$"), _try_cast(c, "int"))
+    return F.when(c.rlike(r"^-?[0-9]+\z"), _try_cast(c, "int"))
 
 
 def digits_only(c: str | Column) -> Column:
     """True when the text is one or more ASCII digits and nothing else."""
-    return _col(c).rlike(r"^[0-9]+$")
+    return _col(c).rlike(r"^[0-9]+\z")
 
 
 def first_field(array_col: str | Column, field: str) -> Column:

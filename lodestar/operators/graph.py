@@ -132,7 +132,8 @@ def pagerank(
     Each node passes ``damping`` of its rank along its out-edges in
     proportion to weight; nodes without out-edges spread theirs evenly over
     all nodes; every node also gets ``(1 - damping) / N``. Iterates until the
-    L1 change of the rank vector is below ``tol``. Returns node, rank.
+    L1 change of the rank vector is below ``tol``, and fails if that takes more
+    than ``max_iter`` iterations. Returns node, rank.
 
     Edges are aggregated once and kept; each iteration is one join of edges
     with ranks and one aggregate by destination, plus a single-row aggregate
@@ -175,5 +176,5 @@ def pagerank(
         current = new
         dangling_mass = stats["dmass"]
         if stats["delta"] < tol:
-            break
-    return current.select("node", "rank")
+            return current.select("node", "rank")
+    raise RuntimeError(f"the ranks still changed by {stats['delta']} after {max_iter} iterations")

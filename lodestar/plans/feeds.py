@@ -13,7 +13,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from lodestar.functions.columns import cvss_v3_band
 from lodestar.operators import relational as rel
@@ -23,7 +22,7 @@ from lodestar.sources import reports, versioned
 from lodestar.sources.json_lines import read_json
 from lodestar.sources.sinks import write_json
 from lodestar.sources.tables import CVE_FEED_FILES, read_table
-from lodestar.workspace import run_folder
+from lodestar.workspace import read_or_empty, run_folder
 
 FLAT = fd.FLAT_COLUMNS
 
@@ -265,11 +264,8 @@ def merge_feed_files(spark: SparkSession, files: DataFrame, table: str) -> DataF
     last = versioned.latest(spark, table)
     previous = None if last is None else versioned.read_at(spark, table, last[0])
     seen_path = f"{table}/applied"
-    try:
-        applied_ids = spark.read.schema("file_id BIGINT").parquet(seen_path)
-    except AnalysisException:
-        applied_ids = None
-    pending = files if applied_ids is None else files.join(applied_ids, "file_id", "left_anti")
+    applied_ids = read_or_empty(spark, lambda: spark.read.schema("file_id BIGINT").parquet(seen_path), "file_id BIGINT")
+    pending = files.join(applied_ids, "file_id", "left_anti")
     parsed = fd.parsed_files(pending)
     skipped = invalid_files(parsed)
     new_items = fd.explode_items(parsed).select(
@@ -301,11 +297,8 @@ def cve_incremental_merge(spark: SparkSession, tables: str) -> DataFrame:
 COMMITTED_SCHEMA = "file_id BIGINT"
 
 
-def _committed(spark: SparkSession, out: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(COMMITTED_SCHEMA).parquet(f"{out}/committed")
-    except AnalysisException:
-        return None
+def _committed(spark: SparkSession, out: str) -> DataFrame:
+    return read_or_empty(spark, lambda: spark.read.schema(COMMITTED_SCHEMA).parquet(f"{out}/committed"), COMMITTED_SCHEMA)
 
 
 def flatten_incrementally(
@@ -326,7 +319,7 @@ def flatten_incrementally(
     the next run. Only the pending file ids reach the driver. Returns the
     number of groups committed by this call."""
     done = _committed(spark, out)
-    pending = files if done is None else files.join(done, "file_id", "left_anti")
+    pending = files.join(done, "file_id", "left_anti")
     ids = sorted(r[0] for r in pending.select("file_id").distinct().collect())
     groups = [ids[i : i + files_per_commit] for i in range(0, len(ids), files_per_commit)]
     if max_commits is not None:
@@ -350,10 +343,5 @@ def read_incremental_output(spark: SparkSession, out: str) -> DataFrame:
     """Items of committed files only: file_id, item_pos and the six columns."""
     done = _committed(spark, out)
     schema = "item_pos INT, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fd.FLAT_SCHEMA.fields)
-    if done is None:
-        return spark.createDataFrame([], "file_id BIGINT, " + schema)
-    try:
-        data = spark.read.parquet(f"{out}/data")
-    except AnalysisException:
-        return spark.createDataFrame([], "file_id BIGINT, " + schema)
+    data = read_or_empty(spark, lambda: spark.read.parquet(f"{out}/data"), "file_id BIGINT, " + schema)
     return data.join(done.distinct(), "file_id", "left_semi").select("file_id", "item_pos", *FLAT)

@@ -341,7 +341,7 @@ def answer_edges(spark: SparkSession, tables: str) -> DataFrame:
     d = distinct_posts(spark, tables)
     askers = d.where((F.col("postTypeId") == QUESTION) & F.col("ownerUserId").isNotNull()).select(
         F.col("id").alias("parentId"), F.col("ownerUserId").alias("src")
-    )
+    ).distinct()
     answers = d.where((F.col("postTypeId") == ANSWER) & F.col("ownerUserId").isNotNull()).select(
         "parentId", F.col("ownerUserId").alias("dst")
     )

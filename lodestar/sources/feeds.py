@@ -38,9 +38,9 @@ CVE_Items ARRAY<STRUCT<
     description: STRUCT<description_data: ARRAY<STRUCT<lang: STRING, value: STRING>>>>,
   impact: STRUCT<
     baseMetricV3: STRUCT<
-      cvssV3: STRUCT<baseScore: DOUBLE, baseSeverity: STRING>,
-      exploitabilityScore: DOUBLE,
-      impactScore: DOUBLE>>>>
+      cvssV3: STRUCT<baseScore: STRING, baseSeverity: STRING>,
+      exploitabilityScore: STRING,
+      impactScore: STRING>>>>
 """
 
 FLAT_COLUMNS = ["ID", "Description", "baseScore", "baseSeverity", "exploitabilityScore", "impactScore"]
@@ -56,31 +56,34 @@ FLAT_SCHEMA = T.StructType(
 )
 FEED_YEARS = tuple(range(2002, 2025))
 
-_CORRUPT = "_corrupt_record"
+# The type of one item, for documents in which some element isn't an object.
+ITEM_DDL = FEED_DDL.strip().removeprefix("CVE_Items ARRAY<")[:-1]
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _feed_struct() -> str:
-    return FEED_DDL.strip() + f",\n{_CORRUPT} STRING"
+def parse_feed(body: str | Column) -> Column:
+    """A struct of ``problem`` and ``items`` for the text of a feed file.
 
+    The problem is 'invalid_json' when the text is not one complete JSON
+    document, 'no_items' when its top level is no object with a CVE_Items
+    array, 'empty_items' when the array has no elements, else NULL. Scores are
+    read as text, so a value of an unexpected type costs that value only.
 
-def parse_feed(body: str | Column) -> Column:
-    """The parsed document struct (``CVE_Items`` and a corrupt-record field)."""
-    c = F.col(body) if isinstance(body, str) else body
-    return F.from_json(c, _feed_struct(), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-
-
-def feed_problem(body: str | Column, doc: Column) -> Column:
-    """First problem of a feed file, or NULL: 'invalid_json' when the body is
-    not one complete JSON document, 'no_items' when the top-level object has no
-    CVE_Items array, 'empty_items' when the array has no elements."""
-    c = F.col(body) if isinstance(body, str) else body
-    invalid = doc.isNull() | doc.getField(_CORRUPT).isNotNull() | ~c.rlike(r"(?s)^\s*\{.*\}\s*$")
-    items = doc.getField("CVE_Items")
-    return (
-        F.when(invalid, "invalid_json")
-        .when(items.isNull(), "no_items")
-        .when(F.size(items) == 0, "empty_items")
-    )
+    The text is parsed as the only element of an array: anything before or
+    after the document then makes it invalid or a second element."""
+    whole = F.concat(F.lit("["), F.col(body) if isinstance(body, str) else body, F.lit("]"))
+
+    def judge(docs: Column) -> Column:
+        any_json = F.from_json(whole, "ARRAY<STRING>", STRICT_JSON)
+        loose = F.get(F.from_json(whole, "ARRAY<STRUCT<CVE_Items: ARRAY<STRING>>>", STRICT_JSON), F.lit(0)).getField("CVE_Items")
+        items = F.coalesce(F.get(docs, F.lit(0)).getField("CVE_Items"), F.transform(loose, lambda x: F.from_json(x, ITEM_DDL, STRICT_JSON)))
+        one = F.coalesce(F.when(docs.isNotNull(), F.size(docs)).otherwise(F.size(any_json)) == 1, F.lit(False))
+        problem = F.when(~one, "invalid_json").when(items.isNull(), "no_items").when(F.size(items) == 0, "empty_items")
+        return F.struct(problem.alias("problem"), F.when(one, items).alias("items"))
+
+    # a one-element array holds the parsed documents, so they are parsed once
+    docs = F.from_json(whole, f"ARRAY<STRUCT<{FEED_DDL.strip()}>>", STRICT_JSON)
+    return F.get(F.transform(F.array(docs), judge), F.lit(0))
 
 
 def parsed_files(files: DataFrame, keep: Sequence[str] = ("file_id", "file_path", "feed_year", "fetchedAt")) -> DataFrame:
@@ -89,15 +92,11 @@ def parsed_files(files: DataFrame, keep: Sequence[str] = ("file_id", "file_path"
     # The parsed document comes out of a one-element generator: filters on
     # its fields then stay above the parse instead of being pushed below it
     # with the parse copied into them, so every body is parsed exactly once.
-    doc = F.inline(F.array(F.struct(parse_feed("body").alias("_doc"))))
+    valid = F.col("problem").isNull() | (F.col("problem") == "empty_items")
     return (
-        files.select(*keep, "body", doc)
-        .withColumn("problem", feed_problem("body", F.col("_doc")))
-        .withColumn("valid", F.col("problem").isNull() | (F.col("problem") == "empty_items"))
-        .withColumn("items", F.when(F.col("valid"), F.col("_doc.CVE_Items")))
-        .withColumn("n_items", F.size("items").cast("bigint"))
-        .withColumn("n_items", F.when(F.col("valid"), F.col("n_items")))
-        .drop("_doc", "body")
+        files.select(*keep, F.inline(F.array(parse_feed("body"))))
+        .withColumn("valid", valid)
+        .withColumn("n_items", F.when(valid, F.size("items").cast("bigint")))
     )
 
 
@@ -115,10 +114,10 @@ def flat_columns(item: str | Column = "item") -> list[Column]:
     return [
         it.getField("cve").getField("CVE_data_meta").getField("ID").alias("ID"),
         first_field(it.getField("cve").getField("description").getField("description_data"), "value").alias("Description"),
-        v3.getField("cvssV3").getField("baseScore").alias("baseScore"),
+        v3.getField("cvssV3").getField("baseScore").try_cast("double").alias("baseScore"),
         v3.getField("cvssV3").getField("baseSeverity").alias("baseSeverity"),
-        v3.getField("exploitabilityScore").alias("exploitabilityScore"),
-        v3.getField("impactScore").alias("impactScore"),
+        v3.getField("exploitabilityScore").try_cast("double").alias("exploitabilityScore"),
+        v3.getField("impactScore").try_cast("double").alias("impactScore"),
     ]
 
 

@@ -12,9 +12,11 @@ Upsert rules, applied batch after batch in ascending batch order:
   that batch; otherwise the winning record sets it, even to NULL;
 * records with a NULL key are not applied (callers quarantine them first).
 
-Several batches can be merged in one commit: for each key and property the
-value comes from the last record, in (batch, order) order, whose batch
-carries the property. The result equals applying the batches one by one.
+A version of a label holds one row per key and batch for the records that it
+applied, so writing costs what the batch costs. Reading folds all versions:
+for each key and property the value comes from the last record, in (batch,
+order) order, whose batch carries the property. The result is that of applying
+whole batches one by one, also when the records of a batch came in parts.
 """
 
 from __future__ import annotations
@@ -27,95 +29,32 @@ from pyspark.sql import functions as F
 
 from lodestar.sources import versioned
 
+BATCH, HAS, LAST = "_batch", "_has_", "last_"
+
 
 def label_table(root: str, label: str) -> str:
     return f"{root.rstrip('/')}/label={label}"
 
 
-def _has(prop: str) -> str:
-    return f"_has_{prop}"
+def per_batch(records: DataFrame, keys: Sequence[str], props: Sequence[str], order_by: str, batch_col: str) -> DataFrame:
+    """Per key and batch: the properties and ``order_by`` of the last record, and
+    whether any record writes each property. ``records`` may say so in
+    ``_has_<prop>`` columns; without them every record carries every property."""
+    flags = [F.max(F.col(HAS + p) if HAS + p in records.columns else F.lit(True)).alias(HAS + p) for p in props]
+    last = F.max_by(F.struct(*props), F.col(order_by)).alias("_last")
+    grouped = records.groupBy(*keys, F.col(batch_col).alias(BATCH)).agg(F.max(order_by).alias(LAST + order_by), last, *flags)
+    return grouped.select(*keys, BATCH, LAST + order_by, "_last.*", *[HAS + p for p in props])
 
 
-def resolve_batches(
-    records: DataFrame,
-    keys: Sequence[str],
-    props: Sequence[str],
-    order_by: str,
-    batch_col: str,
-    per_batch: bool = False,
-) -> DataFrame:
-    """Per key (per key and batch with ``per_batch``): each property's value
-    from the last record whose batch carries it, ``_set_<prop>`` telling
-    whether any such record exists, and ``last_<order_by>`` of the key's last
-    record.
-
-    ``records`` may carry ``_has_<prop>`` flags saying whether a record holds
-    the property at all; without them every record carries every property.
-    Carrying is decided per batch (any record of the batch), with one small
-    aggregate per batch joined back by broadcast: it has one row per batch."""
-    flags = [F.col(_has(p)) if _has(p) in records.columns else F.lit(True) for p in props]
-    carried_by_batch = records.groupBy(batch_col).agg(
-        *[F.max(f.cast("int")).alias(f"_batch{_has(p)}") for p, f in zip(props, flags)]
-    )
-    rec = records.join(F.broadcast(carried_by_batch), batch_col)
-    position = F.struct(F.col(batch_col), F.col(order_by))
-    aggs = [F.max(position).getField(order_by).alias(f"last_{order_by}")]
-    for p in props:
-        carried = F.col(f"_batch{_has(p)}") == 1
-        aggs.append(F.max_by(F.col(p), F.when(carried, position)).alias(p))
-        aggs.append(F.max(carried).alias(f"_set_{p}"))
-    group = [*keys, batch_col] if per_batch else list(keys)
-    return rec.groupBy(*group).agg(*aggs)
-
-
-def merge_nodes(
-    old: DataFrame | None,
-    resolved: DataFrame,
-    keys: Sequence[str],
-    props: Sequence[str],
-    order_by: str,
-) -> DataFrame:
-    """Full outer join of stored nodes with resolved batch values on the keys.
-    A presence marker decides, so an update to NULL is kept."""
-    last = f"last_{order_by}"
-    new = resolved.withColumn("_in_batch", F.lit(True))
-    if old is None:
-        cols = [F.col(k) for k in keys]
-        cols += [F.when(F.col(f"_set_{p}"), F.col(p)).alias(p) for p in props]
-        return new.select(*cols, F.col(last))
-    o = old.alias("o")
-    n = new.alias("n")
-    joined = o.join(n, [F.col(f"o.{k}").eqNullSafe(F.col(f"n.{k}")) for k in keys], "full_outer")
-    cols = [F.coalesce(F.col(f"n.{k}"), F.col(f"o.{k}")).alias(k) for k in keys]
-    for p in props:
-        take_new = F.col("n._in_batch").isNotNull() & F.coalesce(F.col(f"n._set_{p}"), F.lit(False))
-        cols.append(F.when(take_new, F.col(f"n.{p}")).otherwise(F.col(f"o.{p}")).alias(p))
-    cols.append(F.coalesce(F.col(f"n.{last}"), F.col(f"o.{last}")).alias(last))
-    return joined.select(*cols)
-
-
-def upsert_resolved(
-    spark: SparkSession,
-    root: str,
-    label: str,
-    resolved: DataFrame,
-    keys: Sequence[str],
-    props: Sequence[str],
-    order_by: str,
-    marker: int | None = None,
-    previous: int | None = None,
-) -> int:
-    """Merge already resolved batch values (see ``resolve_batches``) into the
-    ``label`` table as one new version; returns the version number.
-    ``previous`` is the latest committed version when the caller knows it
-    (0 for none), which skips reading the commit log."""
-    table = label_table(root, label)
-    if previous is None:
-        last = versioned.latest(spark, table)
-        previous = 0 if last is None else last[0]
-    old = None if previous == 0 else versioned.read_at(spark, table, previous)
-    merged = merge_nodes(old, resolved, keys, props, order_by)
-    return versioned.commit(spark, table, merged, marker=marker, previous=previous)
+def fold(rows: DataFrame) -> DataFrame:
+    """The current nodes from the rows of all versions: keys, properties, last_<order>."""
+    props = [c.removeprefix(HAS) for c in rows.columns if c.startswith(HAS)]
+    order = next(c for c in rows.columns if c.startswith(LAST))
+    keys = [c for c in rows.columns if c not in (BATCH, order, *props) and not c.startswith(HAS)]
+    carried = rows.groupBy(BATCH).agg(*[F.max(HAS + p).alias(f"_carried_{p}") for p in props])
+    place = F.struct(BATCH, order)
+    values = [F.max_by(p, F.when(F.col(f"_carried_{p}"), place)).alias(p) for p in props]
+    return rows.join(carried, BATCH).groupBy(*keys).agg(*values, F.max(place)[order].alias(order))
 
 
 def upsert_nodes(
@@ -129,21 +68,21 @@ def upsert_nodes(
     batch_col: str = "batch_id",
     marker: int | None = None,
 ) -> int:
-    """Merge ``records`` into the ``label`` table as one new version; returns
-    the version number. ``marker`` is stored in the commit log (the last batch
+    """Apply ``records`` to the ``label`` table as one new version; returns the
+    version number. ``marker`` is stored in the commit log (the last batch
     applied) so a restarted job can resume after it."""
     any_null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    valid = records.where(~any_null_key)
-    resolved = resolve_batches(valid, keys, props, order_by, batch_col)
-    return upsert_resolved(spark, root, label, resolved, keys, props, order_by, marker)
+    rows = per_batch(records.where(~any_null_key), keys, props, order_by, batch_col)
+    return versioned.commit(spark, label_table(root, label), rows, marker=marker)
 
 
 def read_nodes(spark: SparkSession, root: str, label: str) -> DataFrame | None:
-    """Every node of ``label`` from its latest version, with a ``label``
+    """Every node of ``label`` with a ``label``
     column first; None when the label was never written."""
-    df = versioned.read_version(spark, label_table(root, label))
-    if df is None:
+    rows = versioned.read_all(spark, label_table(root, label))
+    if rows is None:
         return None
+    df = fold(rows)
     return df.select(F.lit(label).alias("label"), *df.columns)
 
 

@@ -21,7 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
+
+from lodestar.workspace import read_or_empty
 
 LOG_SCHEMA = T.StructType(
     [
@@ -42,10 +43,7 @@ def _data_path(table: str, version: int) -> str:
 
 def read_log(spark: SparkSession, table: str) -> DataFrame:
     """The commit log: version, marker, rows (empty when nothing was committed)."""
-    try:
-        return spark.read.schema(LOG_SCHEMA).json(_log_path(table))
-    except AnalysisException:
-        return spark.createDataFrame([], LOG_SCHEMA)
+    return read_or_empty(spark, lambda: spark.read.schema(LOG_SCHEMA).json(_log_path(table)), LOG_SCHEMA)
 
 
 def latest(spark: SparkSession, table: str) -> tuple[int, int | None] | None:
@@ -84,6 +82,12 @@ def commit(
     return version
 
 
+def read_all(spark: SparkSession, table: str) -> DataFrame | None:
+    """The rows of every committed version, for tables whose versions add up."""
+    last = latest(spark, table)
+    return None if last is None else spark.read.parquet(f"{table.rstrip('/')}/data").where(F.col("v") <= last[0]).drop("v")
+
+
 def read_at(spark: SparkSession, table: str, version: int) -> DataFrame:
     """A given committed version."""
     return spark.read.parquet(_data_path(table, version))

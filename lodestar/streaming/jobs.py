@@ -20,7 +20,7 @@ from lodestar.functions.columns import hours_between
 from lodestar.operators import relational as rel
 from lodestar.plans import dump as dump_plans
 from lodestar.plans import persons as person_plans
-from lodestar.sources import csv_dump, feeds
+from lodestar.sources import csv_dump, feeds, nodes
 from lodestar.sources.text import split_lines
 from lodestar.streaming import sinks
 
@@ -92,17 +92,10 @@ def read_hourly_counts(spark: SparkSession, out: str) -> DataFrame:
 
 # --- late arrivals ---------------------------------------------------------------
 
-LATE_SCHEMA = "id BIGINT, creationDate TIMESTAMP, loadedAt TIMESTAMP, delay_hours DOUBLE"
-
-
-def late_posts(posts: DataFrame, late_after_hours: int = 24, copy_window: str = "1 day") -> DataFrame:
-    """Distinct rows whose loadedAt is more than ``late_after_hours`` after
-    creationDate. Exact copies share loadedAt, so deduplication state is keyed
-    by the whole row and dropped once the loadedAt watermark passes
-    ``copy_window``."""
-    late = posts.where(F.col("loadedAt") > F.col("creationDate") + F.expr(f"INTERVAL {late_after_hours} HOURS"))
-    distinct = late.withWatermark("loadedAt", copy_window).dropDuplicates(POSTS_COLUMNS)
-    return distinct.select("id", "creationDate", "loadedAt", hours_between("loadedAt", "creationDate").alias("delay_hours"))
+def late_posts(posts: DataFrame, late_after_hours: int = 24) -> DataFrame:
+    """Rows whose loadedAt is more than ``late_after_hours`` after creationDate,
+    whenever they arrive. Copies are kept; reading drops them."""
+    return posts.where(F.col("loadedAt") > F.col("creationDate") + F.expr(f"INTERVAL {late_after_hours} HOURS"))
 
 
 def start_late_posts(posts: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -113,51 +106,28 @@ def start_late_posts(posts: DataFrame, out: str, checkpoint: str, available_now:
 
 
 def read_late_posts(spark: SparkSession, out: str) -> DataFrame:
-    return sinks.read_append(spark, out, LATE_SCHEMA)
+    """One row per distinct late row: id, creationDate, loadedAt, delay_hours."""
+    late = sinks.read_append(spark, out, POSTS_SCHEMA).dropDuplicates(POSTS_COLUMNS)
+    return late.select("id", "creationDate", "loadedAt", hours_between("loadedAt", "creationDate").alias("delay_hours"))
 
 
 # --- first arrival per id --------------------------------------------------------
 
 
-def _first_arrival(key, batches, state):
-    """Per id and micro-batch: emit the row with the smallest loadedAt (other
-    columns break ties) unless the id was seen in an earlier batch; remember
-    the id in the state store."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    state.update((True,))
-    if len(frames) == 1 and len(frames[0]) == 1:
-        yield frames[0][POSTS_COLUMNS]
-        return
-    import pandas as pd
-
-    rows = pd.concat(frames, ignore_index=True)
-    order = ["loadedAt", *[c for c in POSTS_COLUMNS if c not in ("id", "loadedAt")]]
-    yield rows.sort_values(order, na_position="first", kind="mergesort").head(1)[POSTS_COLUMNS]
-
-
 def first_arrivals(posts: DataFrame) -> DataFrame:
-    """Each post id once, at its earliest arrival. The set of seen ids lives
-    in the streaming state store (one boolean per id, kept across restarts in
-    the checkpoint), so a micro-batch costs work in proportion to its own
-    rows, not to the history."""
-    return posts.groupBy("id").applyInPandasWithState(
-        _first_arrival,
-        outputStructType=POSTS_SCHEMA,
-        stateStructType="seen BOOLEAN",
-        outputMode="append",
-        timeoutConf="NoTimeout",
-    )
+    """Each post id once, when it first arrives, at its smallest loadedAt of
+    that micro-batch. A running aggregate keeps the first row and the times of
+    the first and last micro-batch of each id; only ids that are new have the
+    same time for both."""
+    others = [F.col(c) for c in POSTS_COLUMNS if c not in ("id", "loadedAt")]
+    first = F.min(F.struct("_at", "loadedAt", *others)).alias("_first")
+    seen = posts.withColumn("_at", F.current_timestamp()).groupBy("id").agg(first, F.max("_at").alias("_last"))
+    return seen.where(F.col("_first._at") == F.col("_last")).select("id", "_first.*").select(POSTS_COLUMNS)
 
 
 def start_first_arrivals(posts: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Writes each id's first row into the epoch-folder table at ``out``."""
-    writer = first_arrivals(posts).writeStream.outputMode("append").foreachBatch(
+    writer = first_arrivals(posts).writeStream.outputMode("update").foreachBatch(
         lambda df, epoch: sinks.write_epoch(df, out, epoch)
     )
     return _start(writer, checkpoint, available_now)
@@ -174,8 +144,9 @@ def start_person_upserts(
     records: DataFrame, store: str, quarantine: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Applies each arriving set of person record batches to the node store,
-    in batch order, quarantining rejected lines. The store's commit log holds
-    the last applied batch, so a replayed micro-batch applies nothing twice."""
+    quarantining rejected lines. Records count in the order of batch and record,
+    also when a batch arrives in parts. The store's commit log holds the last
+    micro-batch, so a replayed one applies nothing twice."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
@@ -183,7 +154,12 @@ def start_person_upserts(
         try:
             rejected = person_plans.classify(rows).where(F.col("reason").isNotNull())
             sinks.write_epoch(rejected.select("record_id", "batch_id", "reason", "line"), quarantine, epoch)
-            person_plans.apply_batches(spark, rows, store)
+            done = nodes.last_marker(spark, store, person_plans.PERSON)
+            if done is None or done < epoch:
+                nodes.upsert_nodes(
+                    spark, store, person_plans.PERSON, person_plans.applicable(rows),
+                    person_plans.KEYS, person_plans.PROPS, person_plans.ORDER, person_plans.BATCH, marker=epoch,
+                )
         finally:
             rows.unpersist()
 

@@ -14,7 +14,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from lodestar.workspace import read_or_empty
 
 EPOCH = "_epoch"
 
@@ -30,28 +31,17 @@ def write_epoch(df: DataFrame, out: str, epoch_id: int) -> None:
 
 def read_append(spark: SparkSession, out: str, schema: str) -> DataFrame:
     """All rows of an append table (empty with ``schema`` when none yet)."""
-    try:
-        return spark.read.schema(f"{schema}, {EPOCH} BIGINT").parquet(out).drop(EPOCH)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return _epochs(spark, out, schema).drop(EPOCH)
 
 
-def read_before(spark: SparkSession, out: str, schema: str, epoch_id: int) -> DataFrame:
-    """Rows written by epochs before ``epoch_id`` (partition pruning on the
-    epoch column skips later folders)."""
-    try:
-        df = spark.read.schema(f"{schema}, {EPOCH} BIGINT").parquet(out)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    return df.where(F.col(EPOCH) < epoch_id).drop(EPOCH)
+def _epochs(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    schema = f"{schema}, {EPOCH} BIGINT"
+    return read_or_empty(spark, lambda: spark.read.schema(schema).parquet(out), schema)
 
 
 def read_changelog(spark: SparkSession, out: str, schema: str, keys: Sequence[str]) -> DataFrame:
     """The current table of a changelog: per key, the row from the latest epoch."""
-    try:
-        df = spark.read.schema(f"{schema}, {EPOCH} BIGINT").parquet(out)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    df = _epochs(spark, out, schema)
     cols = [c for c in df.columns if c not in keys and c != EPOCH]
     best = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(EPOCH))
     return df.groupBy(*keys).agg(best.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols])

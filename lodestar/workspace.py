@@ -1,37 +1,39 @@
 """Where jobs keep durable intermediate state.
 
 Jobs that cut lineage, keep streaming checkpoints or write versioned tables
-put them under the shared folder the cluster names in ``spark.checkpoint.dir``.
-On a cluster a job never picks a machine-local folder on its own: when the
-setting is missing it fails. Only in local mode, where the driver is the
-only executor and its disk is the shared disk, an unset setting is filled
-with a fresh temporary folder.
+put them under the shared folder the cluster names in ``spark.checkpoint.dir``,
+or under the SQL warehouse folder where that setting is missing. Both are the
+same folder for the driver and all executors.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, as given by ``spark.checkpoint.dir``."""
+    """The session's checkpoint folder, set from ``spark.checkpoint.dir`` if need be."""
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not root:
-        configured = sc.getConf().get("spark.checkpoint.dir", None)
-        if not configured and sc.master.startswith("local"):
-            configured = tempfile.mkdtemp(prefix="lodestar-")
-        if configured:
-            sc.setCheckpointDir(configured)
-            root = sc.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(
+            sc.getConf().get("spark.checkpoint.dir") or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints"
         )
-    return root.rstrip("/")
+    return sc.getCheckpointDir().rstrip("/")
+
+
+def read_or_empty(spark: SparkSession, read: Callable[[], DataFrame], schema: T.StructType | str) -> DataFrame:
+    """What ``read`` returns, or no rows where its path doesn't exist yet. Any other error stays one."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
