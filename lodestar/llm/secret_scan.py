@@ -2,8 +2,8 @@
 
 Each text is a work list of layers. A layer is searched, then every part of
 it that is URL-, Unicode- or base64-encoded or compressed is unwrapped into a
-new layer, until nothing new comes out; a layer seen before is not searched
-again. Finds in an inner layer are mapped to the part of the text that holds it.
+new layer, until nothing new comes out; a layer that the same part has given
+before is not searched again. Finds in an inner layer are mapped to the part of the text that holds it.
 """
 
 from __future__ import annotations
@@ -78,15 +78,14 @@ def all_spans(text: str) -> tuple[list[Span], list[Span]]:
     layers, each sorted by start, then kind as in ``KINDS``."""
     order = lambda s: (s[1], KINDS.index(s[0]), s[2])
     base = plain_spans(text)
-    found, seen, work = set(base), {text}, [(text, None)]
+    found, seen, work = set(base), set(), [(text, None)]
     while work:
         layer, outer = work.pop()
         for start, end, inner in unwrapped(layer):
             place = outer or (start, end)
-            if inner not in seen or outer is None:
+            if (place, inner) not in seen:  # some archives unpack to themselves
+                seen.add((place, inner))
                 found.update((kind, *place) for kind, _, _ in plain_spans(inner))
-            if inner not in seen:
-                seen.add(inner)
                 work.append((inner, place))
     return sorted(base, key=order), sorted(found, key=order)
 
