@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.columns import cvss_v3_band
@@ -21,7 +21,7 @@ from lodestar.sources import feeds as fd
 from lodestar.sources import reports, versioned
 from lodestar.sources.json_lines import read_json
 from lodestar.sources.sinks import write_json
-from lodestar.sources.tables import CVE_FEED_FILES, read_table
+from lodestar.sources.tables import CVE_FEED_DOWNLOADS, CVE_FEED_FILES, read_table
 from lodestar.workspace import read_or_empty, run_folder
 
 FLAT = fd.FLAT_COLUMNS
@@ -188,13 +188,43 @@ def cve_duplicate_ids(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def cve_latest_by_id(spark: SparkSession, tables: str) -> DataFrame:
+def latest_items(it: DataFrame, *columns: str) -> DataFrame:
     """Per ID, the occurrence in the latest file (feed_year, fetchedAt,
-    file_id, then position)."""
-    it = items(spark, tables).where(F.col("ID").isNotNull())
-    order = [F.col("feed_year"), F.col("fetchedAt"), F.col("file_id"), F.col("item_pos")]
-    cols = ["file_id", "feed_year", "Description", "baseScore", "baseSeverity"]
-    return rel.latest_per_key(it, ["ID"], order, cols).select("ID", *cols)
+    file_id, then position): ID and ``columns``."""
+    order = [F.col(c) for c in ("feed_year", "fetchedAt", "file_id", "item_pos")]
+    return rel.latest_per_key(it.where(F.col("ID").isNotNull()), ["ID"], order, columns).select("ID", *columns)
+
+
+def cve_latest_by_id(spark: SparkSession, tables: str) -> DataFrame:
+    """Per ID, its item in the latest file that has it."""
+    return latest_items(items(spark, tables), "file_id", "feed_year", "Description", "baseScore", "baseSeverity")
+
+
+def cve_weakness_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Per feed year and weakness type: vulnerabilities with it and their mean
+    v3 base score. Each ID counts by its latest item, once under each of its
+    weaknesses, and under NULL when it has none."""
+    it = latest_items(items(spark, tables), "feed_year", "baseScore", "problemtype")
+    listed = it.select("feed_year", "baseScore", F.explode_outer(fd.weaknesses("problemtype")).alias("weakness"))
+    return listed.groupBy("feed_year", "weakness").agg(
+        F.count(F.lit(1)).alias("n_ids"), F.avg("baseScore").alias("avg_base_score")
+    )
+
+
+def cve_score_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """Per ID, the downloaded files in which its base score differs from the
+    valid file before that holds it. An ID's history is one number per file."""
+    it = fd.feed_items(read_table(spark, tables, CVE_FEED_DOWNLOADS), keep=("file_id", "fetchedAt"))
+    scores = it.where(F.col("ID").isNotNull()).groupBy("ID", "file_id", "fetchedAt").agg(
+        F.max_by(F.struct("baseScore"), "item_pos").alias("now")
+    )
+    history = Window.partitionBy("ID").orderBy("fetchedAt", "file_id")
+    return (
+        scores.withColumn("before", F.lag("now").over(history))
+        .where(F.col("before").isNotNull() & ~F.col("now.baseScore").eqNullSafe(F.col("before.baseScore")))
+        .select("ID", "file_id", "fetchedAt", F.col("before.baseScore").alias("previous_score"), "now.baseScore",
+                (F.col("now.baseScore") - F.col("before.baseScore")).alias("change"))
+    )
 
 
 def cve_severity_check(spark: SparkSession, tables: str) -> DataFrame:
@@ -225,18 +255,10 @@ def cve_keyword_search(spark: SparkSession, tables: str, phrase: str = "sql inje
 
 
 def cve_description_languages(spark: SparkSession, tables: str) -> DataFrame:
-    """Per description language: entries, and items whose first entry has it.
-    Both counts come from one aggregation over a union of entry rows and
-    first-entry rows."""
-    it = items(spark, tables).select("descriptions")
-    entries = it.select(F.explode("descriptions").alias("d")).select(
-        F.col("d.lang").alias("lang"), F.lit(1).alias("e"), F.lit(0).alias("f")
-    )
-    firsts = it.where(F.size("descriptions") > 0).select(
-        F.get("descriptions", 0).getField("lang").alias("lang"), F.lit(0).alias("e"), F.lit(1).alias("f")
-    )
-    return entries.unionByName(firsts).groupBy("lang").agg(
-        F.sum("e").cast("bigint").alias("n_entries"), F.sum("f").cast("bigint").alias("n_first")
+    """Per description language: entries, and items whose first entry has it."""
+    entries = items(spark, tables).select(F.posexplode("descriptions").alias("at", "d"))
+    return entries.groupBy(F.col("d.lang").alias("lang")).agg(
+        F.count(F.lit(1)).alias("n_entries"), F.count_if(F.col("at") == 0).alias("n_first")
     )
 
 

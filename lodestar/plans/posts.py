@@ -103,37 +103,29 @@ def question_answer_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Per question: number of distinct answers, best answer score and
     whether its accepted-answer reference names one of those answers.
 
-    Everything is keyed by question id and combined in one aggregation: the
-    question rows, the answer rows (keyed by parentId) and the accepted
-    references confirmed by an exact (question, answer) pair join."""
-    p = posts(spark, tables)
-    questions = p.where(F.col("postTypeId") == QUESTION)
-    refs = questions.where(digits_only("acceptedAnswer")).select(
-        F.col("id").alias("question_id"), F.col("acceptedAnswer").try_cast("bigint").alias("answer_id")
-    ).where(F.col("answer_id").isNotNull()).distinct()
-    confirmed = refs.join(_answer_pairs(p), ["question_id", "answer_id"], "left_semi").select(
-        "question_id", F.lit(True).alias("accepted"), F.lit(None).cast("bigint").alias("answer_id"),
-        F.lit(None).cast("int").alias("score"), F.lit(False).alias("is_q"),
-    )
-    q_rows = questions.select(
-        F.col("id").alias("question_id"), F.lit(False).alias("accepted"), F.lit(None).cast("bigint").alias("answer_id"),
-        F.lit(None).cast("int").alias("score"), F.lit(True).alias("is_q"),
-    )
-    a_rows = p.where((F.col("postTypeId") == ANSWER) & F.col("parentId").isNotNull()).select(
-        F.col("parentId").alias("question_id"), F.lit(False).alias("accepted"), F.col("id").alias("answer_id"),
-        F.col("score"), F.lit(False).alias("is_q"),
+    One scan. A post gives a row under its question for each thing it says: a
+    question that it exists and which answer it accepts, an answer its score.
+    These are combined per (question, answer), then per question."""
+    named = F.when(digits_only("acceptedAnswer"), F.col("acceptedAnswer").try_cast("bigint"))
+    facts = posts(spark, tables).select(
+        F.when(F.col("postTypeId") == QUESTION, F.col("id")).when(F.col("postTypeId") == ANSWER, F.col("parentId")).alias("question_id"),
+        F.when(F.col("postTypeId") == QUESTION, named).otherwise(F.col("id")).alias("answer_id"),
+        (F.col("postTypeId") == QUESTION).alias("asks"),
+        F.when(F.col("postTypeId") == ANSWER, F.col("score")).alias("score"),
+    ).where("question_id IS NOT NULL")
+    pairs = facts.groupBy("question_id", "answer_id").agg(
+        F.max("asks").alias("asks"), F.max(~F.col("asks")).alias("answers"), F.max("score").alias("score")
     )
-    facts = q_rows.unionByName(a_rows).unionByName(confirmed)
     return (
-        facts.groupBy("question_id")
+        pairs.groupBy("question_id")
         .agg(
-            F.max("is_q").alias("is_q"),
-            F.count_distinct("answer_id").alias("n_answers"),
+            F.max("asks").alias("is_question"),
+            F.count_if("answers").alias("n_answers"),
             F.max("score").alias("max_answer_score"),
-            F.max("accepted").alias("accepted_valid"),
+            F.max(F.col("asks") & F.col("answers")).alias("accepted_valid"),
         )
-        .where("is_q")
-        .select("question_id", "n_answers", "max_answer_score", "accepted_valid")
+        .where("is_question")
+        .drop("is_question")
     )
 
 

@@ -18,6 +18,7 @@ impactScore           impact.baseMetricV3.impactScore
 ====================  ==================================================
 
 A missing path gives NULL; there is no fallback to other metric versions.
+An item's ``problemtype`` stays JSON text, which ``weaknesses`` reads.
 """
 
 from __future__ import annotations
@@ -35,7 +36,8 @@ FEED_DDL = """
 CVE_Items ARRAY<STRUCT<
   cve: STRUCT<
     CVE_data_meta: STRUCT<ID: STRING>,
-    description: STRUCT<description_data: ARRAY<STRUCT<lang: STRING, value: STRING>>>>,
+    description: STRUCT<description_data: ARRAY<STRUCT<lang: STRING, value: STRING>>>,
+    problemtype: STRING>,
   impact: STRUCT<
     baseMetricV3: STRUCT<
       cvssV3: STRUCT<baseScore: STRING, baseSeverity: STRING>,
@@ -121,6 +123,13 @@ def flat_columns(item: str | Column = "item") -> list[Column]:
     ]
 
 
+def weaknesses(problemtype: str | Column) -> Column:
+    """The distinct weakness names, such as 'CWE-79', in the ``problemtype`` text of an item."""
+    listed = F.from_json(problemtype, "problemtype_data ARRAY<STRUCT<description: ARRAY<STRUCT<value: STRING>>>>", STRICT_JSON)
+    names = F.flatten(F.filter(listed["problemtype_data"]["description"], lambda d: d.isNotNull()))["value"]
+    return F.array_distinct(F.array_compact(names))
+
+
 def feed_items(files: DataFrame, keep: Sequence[str] = ("file_id", "feed_year", "fetchedAt")) -> DataFrame:
     """Flattened items of valid files: ``keep`` columns, ``item_pos``, the six
     flat columns, ``has_v3`` and ``has_cvss_v3``."""
@@ -133,6 +142,7 @@ def feed_items(files: DataFrame, keep: Sequence[str] = ("file_id", "feed_year",
         v3.isNotNull().alias("has_v3"),
         v3.getField("cvssV3").isNotNull().alias("has_cvss_v3"),
         F.col("item.cve.description.description_data").alias("descriptions"),
+        F.col("item.cve.problemtype").alias("problemtype"),
     )
 
 

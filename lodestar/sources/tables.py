@@ -9,6 +9,7 @@ POST_EXPORTS = "post_exports"
 USERS = "users"
 PERSON_RECORDS = "person_records"
 CVE_FEED_FILES = "cve_feed_files"
+CVE_FEED_DOWNLOADS = "cve_feed_downloads"
 TEXT_FILES = "text_files"
 
 

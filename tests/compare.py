@@ -26,6 +26,8 @@ def _norm(v):
         if math.isnan(v):
             return "nan"
         return round(v, 6) if abs(v) < 1e6 else float(f"{v:.9g}")
+    if isinstance(v, list):
+        return tuple(map(_norm, v))
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
