@@ -129,12 +129,11 @@ class UsersReport:
         return {"row_count": row["row_count"], "adult_count": row["adult_count"]}
 
 
-def users_report(spark: SparkSession, tables: str) -> UsersReport:
-    """Users read with the declared columns id, name, age, city: total row
+def users_report(spark: SparkSession, u: DataFrame) -> UsersReport:
+    """Report on users with the columns id, name, age, city: total row
     count and schema, users aged 25 or more and their count, name and city of
     every row, and users per city (the returned table of ``users_report_cities``).
     The per-city count runs as SQL over the view ``users``."""
-    u = spark.read.schema(REPORT_SCHEMA).parquet(table_path(tables, USERS))
     adults = users_at_least(u)
     cities = rel.run_sql(spark, CITY_COUNTS_QUERY, {"users": u})
     return UsersReport(
@@ -148,11 +147,11 @@ def users_report(spark: SparkSession, tables: str) -> UsersReport:
     )
 
 
-def write_users_report(spark: SparkSession, tables: str, folder: str) -> UsersReport:
+def write_report(spark: SparkSession, u: DataFrame, folder: str) -> UsersReport:
     """Writes the report's sections under ``folder``: ``summary`` (row
     count, count aged 25 or more, schema; one scan), ``adults`` and
     ``names_and_cities`` tables, and ``city_counts``."""
-    report = users_report(spark, tables)
+    report = users_report(spark, u)
     reports.write_summary(spark, folder, "summary", {**report.counts(), "schema": report.schema})
     reports.write_table(report.adults, folder, "adults")
     reports.write_table(report.names_and_cities, folder, "names_and_cities")
@@ -163,15 +162,16 @@ def write_users_report(spark: SparkSession, tables: str, folder: str) -> UsersRe
 def users_report_cities(spark: SparkSession, tables: str) -> DataFrame:
     """Runs the users report and returns its per-city section as written."""
     folder = run_folder(spark, "users_report")
-    write_users_report(spark, tables, folder)
+    write_report(spark, spark.read.schema(REPORT_SCHEMA).parquet(table_path(tables, USERS)), folder)
     return spark.read.parquet(f"{folder}/city_counts")
 
 
 def scan_csv_header(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """A users CSV file with a header line, bound by position to id, name,
-    age, city; the header's names are skipped and ignored. Set ``multiline``
+    age, city; the header's names are skipped and ignored. A quote inside a
+    quoted value is written twice. Set ``multiline``
     when quoted values may hold line ends (each file is then one task)."""
-    return spark.read.schema(REPORT_SCHEMA).csv(path, header=True, enforceSchema=True, multiLine=multiline)
+    return spark.read.schema(REPORT_SCHEMA).csv(path, header=True, enforceSchema=True, multiLine=multiline, escape='"')
 
 
 # --- reference SQL (DuckDB dialect) over the raw ``users`` table ---

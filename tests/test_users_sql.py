@@ -32,7 +32,7 @@ def test_matches_reference_sql(spark, job, sql, ordered, scale):
 
 def test_report_counts_come_from_one_scan(spark):
     tables = os.path.join(data_root(), "odd")
-    report = U.users_report(spark, tables)
+    report = U.users_report(spark, U.users(spark, tables).select("id", "name", "age", "city"))
     counts = report.counts()
     assert counts["row_count"] == report.names_and_cities.count()
     assert counts["adult_count"] == report.adults.count()
