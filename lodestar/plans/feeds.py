@@ -108,6 +108,11 @@ def union_all(spark: SparkSession, tables: str, split_year: int = 2013) -> DataF
     return rel.union_all([early, late])
 
 
+def parsed_once(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """``parsed_files`` written as a table, for jobs that read both its items and its problems."""
+    return spark.read.parquet(reports.write_table(fd.parsed_files(files), run_folder(spark, "parsed_feeds"), "files"))
+
+
 def run_cve_etl(
     spark: SparkSession,
     files: DataFrame,
@@ -121,7 +126,7 @@ def run_cve_etl(
     years = list(years)
     chosen = files.where(F.col("feed_year").isin(years))
     fd.check_years(chosen, years)
-    parsed = fd.parsed_files(chosen)
+    parsed = parsed_once(spark, chosen)
     flat = fd.explode_items(parsed).select(*fd.flat_columns("item"))
     write_json(flat, out, single_file=single_file)
     return invalid_files(parsed)
@@ -288,7 +293,7 @@ def merge_feed_files(spark: SparkSession, files: DataFrame, table: str) -> DataF
     seen_path = f"{table}/applied"
     applied_ids = read_or_empty(spark, lambda: spark.read.schema("file_id BIGINT").parquet(seen_path), "file_id BIGINT")
     pending = files.join(applied_ids, "file_id", "left_anti")
-    parsed = fd.parsed_files(pending)
+    parsed = parsed_once(spark, pending)
     skipped = invalid_files(parsed)
     new_items = fd.explode_items(parsed).select(
         *[F.col(c) for c in MERGE_ORDER if c != "item_pos"], "item_pos", *fd.flat_columns("item")
@@ -316,7 +321,7 @@ def cve_incremental_merge(spark: SparkSession, tables: str) -> DataFrame:
 
 # --- restartable flattening ------------------------------------------------------
 
-COMMITTED_SCHEMA = "file_id BIGINT"
+COMMITTED_SCHEMA = "file_id BIGINT, commit INT"
 
 
 def _committed(spark: SparkSession, out: str) -> DataFrame:
@@ -327,43 +332,34 @@ def flatten_incrementally(
     spark: SparkSession,
     files: DataFrame,
     out: str,
-    files_per_commit: int = 16,
+    files_per_commit: int = 2000,
     max_commits: int | None = None,
 ) -> int:
     """Flatten feed files into ``out`` in ascending file_id, a group of files
     per commit, so a stopped run can be started again.
 
-    Each group's items are written into per-file partitions
-    (``data/file_id=<id>``) with dynamic partition overwrite, and only then
-    are the group's file ids appended to the ``committed`` log. A restart
-    skips committed files and rewrites the partitions of a group that did not
-    commit, so no item is lost or doubled; files added later are picked up on
-    the next run. Only the pending file ids reach the driver. Returns the
-    number of groups committed by this call."""
+    A group's items go into one folder, ``data/commit=<number>``, and only then
+    are the group's file ids appended to the ``committed`` log with that
+    number. A restart skips committed files and overwrites the folder of a
+    group that did not commit, so no item is lost or doubled; files added later
+    are picked up on the next run. Only the pending file ids reach the driver.
+    Returns the number of groups committed by this call."""
     done = _committed(spark, out)
+    last = done.agg(F.max("commit")).first()[0]
     pending = files.join(done, "file_id", "left_anti")
     ids = sorted(r[0] for r in pending.select("file_id").distinct().collect())
-    groups = [ids[i : i + files_per_commit] for i in range(0, len(ids), files_per_commit)]
-    if max_commits is not None:
-        groups = groups[:max_commits]
-    for group in groups:
-        chunk = fd.parsed_files(pending.where(F.col("file_id").isin(group)))
+    groups = [ids[i : i + files_per_commit] for i in range(0, len(ids), files_per_commit)][:max_commits]
+    for number, group in enumerate(groups, 0 if last is None else last + 1):
+        chunk = fd.parsed_files(pending.where(F.col("file_id").between(group[0], group[-1])))
         flat = fd.explode_items(chunk, keep=("file_id",)).select("file_id", "item_pos", *fd.flat_columns("item"))
-        (
-            flat.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("file_id")
-            .parquet(f"{out}/data")
-        )
-        spark.createDataFrame([(g,) for g in group], COMMITTED_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{out}/committed"
-        )
+        flat.write.mode("overwrite").parquet(f"{out}/data/commit={number}")
+        log = spark.createDataFrame([(i, number) for i in group], COMMITTED_SCHEMA)
+        log.coalesce(1).write.mode("append").parquet(f"{out}/committed")
     return len(groups)
 
 
 def read_incremental_output(spark: SparkSession, out: str) -> DataFrame:
     """Items of committed files only: file_id, item_pos and the six columns."""
-    done = _committed(spark, out)
-    schema = "item_pos INT, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fd.FLAT_SCHEMA.fields)
-    data = read_or_empty(spark, lambda: spark.read.parquet(f"{out}/data"), "file_id BIGINT, " + schema)
-    return data.join(done.distinct(), "file_id", "left_semi").select("file_id", "item_pos", *FLAT)
+    schema = "file_id BIGINT, item_pos INT, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fd.FLAT_SCHEMA.fields) + ", commit INT"
+    data = read_or_empty(spark, lambda: spark.read.schema(schema).parquet(f"{out}/data"), schema)
+    return data.join(_committed(spark, out), ["file_id", "commit"], "left_semi").select("file_id", "item_pos", *FLAT)
