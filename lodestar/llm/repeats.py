@@ -8,15 +8,19 @@ each anchor is shuffled:
 * an anchor seen once has no repeated window;
 * where all surroundings of an anchor are equal, all its windows are repeated;
 * where they differ, one text piece for each kind of surroundings is compared
-  with the others of its anchor, by an index of the caller's choice.
+  with the others of its anchor, by an index of the caller's choice;
+* where an anchor has too many pieces for one task, their windows are filed
+  again under longer anchors, at last under the whole window, which leaves no
+  surroundings to compare.
 
-Copies of a text therefore cost one piece, however many there are.
+Copies of a text therefore cost one piece, however many there are, and a passage
+that stands in any number of different texts never meets in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +32,7 @@ from lodestar.llm.common import Steps
 #: Windows hashed at once; also the bits that hold a place among them.
 SEGMENT, PLACE = 1 << 18, np.uint64((1 << 20) - 1)
 BASE = 0x9E3779B97F4A7C15
-#: Symbols of pieces that are compared together, if no single anchor has more.
+#: About the most symbols of pieces that are compared together.
 BATCH = 1 << 21
 
 Symbols = np.ndarray
@@ -58,11 +62,10 @@ def sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1 : width - 1 + n])
 
 
-def anchors(values: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-    """For every anchor of a text: its hash, the hash of its surroundings, and
-    the first and last window that it stands for. ``values`` are 64-bit hashes
-    of the units."""
-    k = window // 4
+def anchors(values: np.ndarray, window: int, k: int) -> tuple[np.ndarray, ...]:
+    """For every anchor of ``k`` units in a text: its hash, the hash of its
+    surroundings, and the first and last window that it stands for. ``values``
+    are 64-bit hashes of the units."""
     up, down = powers(SEGMENT + window)
     found = [(np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
     for at in range(0, len(values) - window + 1, SEGMENT):
@@ -102,6 +105,11 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """doc_id, text as bytes, and row (see ``row_key``)."""
+    return docs.select("doc_id", F.col("text").cast("binary").alias("text"), row_key().alias("row"))
+
+
 def repeated_spans(
     docs: DataFrame, window: int, symbols: Callable[[bytes], Symbols], values: Callable[[Symbols], np.ndarray], match: Match, steps: Steps
 ) -> DataFrame:
@@ -111,30 +119,49 @@ def repeated_spans(
     ``docs`` has doc_id and text. ``symbols`` splits a text into units, ``values``
     hashes them to 64 bits. ``match`` gets the pieces of whole anchors and tells
     for each window of each piece whether it occurs elsewhere among them."""
-    texts = docs.select(row_key().alias("row"), F.col("text").cast("binary").alias("text")).where("text IS NOT NULL")
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["row", "anchor", "around", "first", "last"]
-        for b in batches:
-            rows = b.column(0).to_numpy()
-            found = [anchors(values(symbols(t.as_py())), window) for t in b.column(1)]
-            row = np.repeat(rows, [len(f[0]) for f in found])
-            if len(row):
-                anchor, around, first, last = map(np.concatenate, zip(*found))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row), pa.array(anchor.view(np.int64)), pa.array(around.view(np.int64)), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))], names
-                )
-
-    found = steps.cut(texts.mapInArrow(find, "row bigint, anchor bigint, around bigint, first int, last int"))
-    twice = found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("around") != F.max("around")).alias("differ")).where("n > 1")
-    found = steps.cut(found.join(twice.drop("n"), "anchor"))
-    kinds = found.where("differ").groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("one"))
-    wanted = kinds.groupBy("one.row").agg(F.collect_list(F.struct("anchor", "around", "n", F.col("one.first").alias("first"), F.col("one.last").alias("last"))).alias("pieces"))
+    texts = keyed_texts(docs)
+    most = BATCH // (2 * window)  # pieces of one anchor; each is shorter than two windows
+
+    def filed(parts: DataFrame, k: int) -> DataFrame:
+        """Anchors of ``k`` units for the windows in ``parts`` of each text."""
+
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            names = ["row", "anchor", "around", "first", "last"]
+            for b in batches:
+                rows, found = [], []
+                for row, text, places in zip(b.column(0).to_pylist(), b.column(1), b.column(2)):
+                    units = values(symbols(text.as_py()))
+                    for p in places.as_py():
+                        anchor, around, first, last = anchors(units[p["first"] : p["last"] + window], window, k)
+                        found.append((anchor.view(np.int64), around.view(np.int64), (first + p["first"]).astype(np.int32), (last + p["first"]).astype(np.int32)))
+                        rows.append(np.full(len(anchor), row, np.int64))
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (rows, *zip(*found))], names)
+
+        return parts.select("row", "text", "parts").mapInArrow(find, "row bigint, anchor bigint, around bigint, first int, last int")
+
+    whole = F.array(F.struct(F.lit(0).alias("first"), F.lit((1 << 31) - 1 - window).alias("last")))
+    parts, levels = texts.where("text IS NOT NULL").withColumn("parts", whole), []
+    for k in (window // 4, window * 15 // 16, window):
+        found = steps.cut(filed(parts, k))
+        twice = found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("around") != F.max("around")).alias("differ")).where("n > 1")
+        found = steps.cut(found.join(twice, "anchor").withColumn("many", F.col("differ") & (F.col("n") > most)).drop("n"))
+        levels.append(found)
+        crowded = found.where("many")
+        if crowded.isEmpty():
+            break
+        ones = crowded.groupBy("anchor", "around").agg(F.min(F.struct("row", "first", "last")).alias("one"))
+        parts = texts.join(ones.groupBy("one.row").agg(F.collect_list(F.struct("one.first", "one.last")).alias("parts")), "row")
+
+    found = reduce(DataFrame.union, levels)
+    kinds = found.where("differ").groupBy("anchor", "around", "many").agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("one"))
+    copied = kinds.where("many AND n > 1").select("anchor", "around", F.array(F.struct(F.lit(0).alias("first"), (F.col("one.last") - F.col("one.first")).alias("last"))).alias("hit"))
+    wanted = kinds.where("NOT many").groupBy("one.row").agg(F.collect_list(F.struct("anchor", "around", "n", F.col("one.first").alias("first"), F.col("one.last").alias("last"))).alias("pieces"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             out = []
-            for text, pieces in zip(b.column(0), b.column(1)):
+            for text, pieces in zip(b.column(1), b.column(2)):
                 units = symbols(text.as_py())
                 out += [(p["anchor"], p["around"], p["n"], units[p["first"] : p["last"] + window].tobytes()) for p in pieces.as_py()]
                 if len(out) > 5_000:
@@ -166,10 +193,11 @@ def repeated_spans(
         if held:
             yield flush()
 
-    pieces = texts.join(wanted, "row").select("text", "pieces").mapInArrow(cut, "anchor bigint, around bigint, n bigint, piece binary")
+    # doc_id is passed along so that this join and the one that removes the spans can share one shuffle of the texts
+    pieces = texts.join(wanted, "row").select("doc_id", "text", "pieces").mapInArrow(cut, "anchor bigint, around bigint, n bigint, piece binary")
     hits = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         compare, "anchor bigint, around bigint, hit array<struct<first:int,last:int>>"
-    ).where(F.size("hit") > 0)
+    ).where(F.size("hit") > 0).union(copied)
     some = found.where("differ").join(hits, ["anchor", "around"]).select("row", "first", F.explode("hit").alias("h"))
     some = some.select("row", (F.col("first") + F.col("h.first")).alias("a"), (F.col("first") + F.col("h.last") + window).alias("b"))
     every = found.where("NOT differ").select("row", F.col("first").alias("a"), (F.col("last") + window).alias("b"))
@@ -183,5 +211,5 @@ def without_repeats(docs: DataFrame, spans: DataFrame, remove: Callable[[bytes,
     def removed(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array([remove(t.as_py() or b"", covered([(s["a"], s["b"]) for s in x.as_py() or ()])) for t, x in zip(texts, spans)], kind)
 
-    keyed = docs.select("doc_id", "text", row_key().alias("row")).join(spans, "row", "left")
-    return keyed.select("doc_id", removed.asNondeterministic()(F.col("text").cast("binary"), "spans").alias("r")).select("doc_id", "r.*")
+    keyed = keyed_texts(docs).join(spans, "row", "left")
+    return keyed.select("doc_id", removed.asNondeterministic()("text", "spans").alias("r")).select("doc_id", "r.*")

@@ -13,7 +13,7 @@ import pytest
 import xxhash
 
 from lodestar.llm import (
-    decontamination, fm_index, license_scan, main_text, mixing, nearest, secret_scan, simhash, suffix_levels, toxicity,
+    decontamination, fm_index, license_scan, main_text, mixing, nearest, repeats, secret_scan, simhash, suffix_levels, toxicity,
 )
 
 SCHEMA = "doc_id BIGINT, text STRING, source STRING, n_chars BIGINT, score DOUBLE, spans STRING, row STRING"
@@ -54,10 +54,12 @@ def repeated(units, length):
     return out
 
 
+@pytest.mark.parametrize("batch", [repeats.BATCH, 300, 0])
 @pytest.mark.parametrize("operator, length, split, join", [
     (suffix_levels, 50, lambda t: [bytes([b]) for b in t], b""), (fm_index, 8, bytes.split, b" "),
 ])
-def test_repeats_are_removed_exactly(docs, operator, length, split, join):
+def test_repeats_are_removed_exactly(docs, monkeypatch, operator, length, split, join, batch):
+    monkeypatch.setattr(repeats, "BATCH", batch)  # small ones file crowded anchors again
     rows = docs.select("doc_id", "text").collect()
     units = [split((r.text or "").encode()) for r in rows]
     want = Counter(
