@@ -145,8 +145,8 @@ def repeated_spans(
     for k in (window // 4, window * 15 // 16, window):
         found = steps.cut(filed(parts, k))
         twice = found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("around") != F.max("around")).alias("differ")).where("n > 1")
-        # joined as a table, so that a small one is broadcast and, beside a large one, a hot anchor is split over tasks
-        found = steps.cut(found.join(steps.cut(twice), "anchor").withColumn("many", F.col("differ") & (F.col("n") > most)).drop("n"))
+        # two plain shuffles, so that a hot anchor can be split over tasks; the plan is the same at every size
+        found = steps.cut(found.join(steps.cut(twice).hint("merge"), "anchor").withColumn("many", F.col("differ") & (F.col("n") > most)).drop("n"))
         levels.append(found)
         crowded = found.where("many")
         if crowded.isEmpty():
