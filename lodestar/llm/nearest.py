@@ -4,7 +4,9 @@ Each tree splits a bounded sample by random directions at the median until its
 leaves are small. Every vector of the table is then filed under its leaf of
 each tree. A query walks all trees through one priority queue, the node
 with the widest margin first, and is compared exactly with the vectors of the
-leaves it reaches.
+leaves it reaches. How many leaves that takes depends on the vectors and on the
+size of the table, so it is measured: some queries are compared with every
+vector, and the places of their true neighbours in the queue are looked up.
 """
 
 from __future__ import annotations
@@ -24,6 +26,12 @@ from lodestar.llm.common import Steps
 #: node; a child below zero is leaf -child - 1.
 Tree = tuple[np.ndarray, np.ndarray, np.ndarray]
 
+#: Leaves hold more rows in a larger table once a tree has so many of them, as
+#: each query is sent to every leaf it visits; but never more rows than a task holds.
+LEAVES, MOST_ROWS = 400, 8192
+#: Queries that one task compares with a leaf, on average.
+GROUP = 20_000
+
 
 def grow(sample: np.ndarray, leaf: int, rng: np.random.Generator) -> Tree:
     """One tree over unit vectors, with at most ``leaf`` of the sample in a leaf."""
@@ -77,14 +85,62 @@ def search(forest: list[Tree], query: np.ndarray, count: int) -> list[tuple[int,
     return found
 
 
+def margins(tree: Tree, queries: np.ndarray) -> np.ndarray:
+    """The margin at which ``search`` comes to every leaf, a row for each query."""
+    directions, values, children = tree
+    sides = queries @ directions.T - values
+    at, out = np.zeros((len(values), len(queries))), np.zeros((len(values) + 1, len(queries)))
+    for node, pair in enumerate(children):  # children come after their parents
+        side = sides[:, node]
+        for child, far in zip(pair, (side >= 0, side < 0)):
+            (at if child >= 0 else out)[child if child >= 0 else -child - 1] = np.maximum(at[node], np.where(far, abs(side), 0))
+    return out.T
+
+
 def unit(vectors: pd.Series | list) -> np.ndarray:
     x = np.array([np.asarray(v, dtype=float) for v in vectors])
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def leaves_needed(
+    filed: DataFrame, forest: list[Tree], query_ids: list[int], queries: np.ndarray, seen: np.ndarray, k: int, recall: float
+) -> int:
+    """How many leaves a search must visit to find the share ``recall`` of the
+    ``k`` true neighbours of ``queries`` among all vectors of ``filed``."""
+    # the sample has k neighbours at least this close, besides the query itself
+    close = queries @ seen.T
+    least = np.partition(close, -k - 1, axis=1)[:, -k - 1] - 1e-9 if len(seen) > k else np.full(len(queries), -2.0)
+
+    def closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            if b.num_rows:
+                x = unit(b.column(0).to_numpy(zero_copy_only=False))
+                close = queries @ x.T
+                best = np.argpartition(-close, min(k, len(x) - 1), axis=1)[:, : k + 1]
+                i, j = np.nonzero(np.take_along_axis(close, best, axis=1) >= least[:, None])
+                rows = best[i, j]
+                leaves = np.array([leaves_of(tree, x[rows]) for tree in forest]).T
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(i, pa.int32()), pa.array(close[i, rows]), b.column(1).take(pa.array(rows)), pa.array(list(leaves), pa.list_(pa.int32()))],
+                    ["query", "score", "ids", "leaves"],
+                )
+
+    found = filed.select("v", "ids").mapInArrow(closest, "query int, score double, ids array<bigint>, leaves array<int>")
+    own = F.element_at(F.array(*[F.lit(i).cast("bigint") for i in query_ids]), F.col("query") + 1)
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
+    found = found.select("query", "score", F.explode("ids").alias("vec_id"), "leaves").where(F.col("vec_id") != own)
+    true = found.withColumn("rank", rank).where(F.col("rank") <= k).select("query", "leaves").collect()
+    reached = [margins(tree, queries) for tree in forest]
+    order = np.sort(np.concatenate(reached, axis=1), axis=1)
+    needed = sorted(
+        int(np.searchsorted(order[r.query], min(m[r.query, leaf] for m, leaf in zip(reached, r.leaves)), "right")) for r in true
+    )
+    return max(len(forest), needed[int(np.ceil(recall * len(needed))) - 1] if needed else 0)
+
+
 def nearest(
-    vectors: DataFrame, queries: DataFrame, k: int = 5, trees: int = 6, leaf_rows: int = 128, visited: int = 320,
-    sample: int = 20_000, seed: int = 11,
+    vectors: DataFrame, queries: DataFrame, k: int = 5, trees: int = 6, leaf_rows: int = 128, recall: float = 0.95,
+    checked: int = 256, sample: int = 20_000, seed: int = 11,
 ) -> DataFrame:
     """The ``k`` vectors of greatest cosine found for every query.
 
@@ -94,8 +150,9 @@ def nearest(
     components or have another length than most take no part. Equal vectors
     are filed once, with the ``k`` + 1 smallest vec_ids, as no others can rank.
 
-    The trees are fitted on at most ``sample`` vectors; all are filed. ``visited``
-    leaves are searched for each query."""
+    The trees are fitted on at most ``sample`` vectors; all are filed. Each query
+    searches as many leaves as find the share ``recall`` of the true neighbours
+    of ``checked`` queries, which are compared with all vectors."""
     spark = vectors.sparkSession
     steps = Steps(spark, "nearest")
     exact = F.transform("embedding", lambda x: x.cast("double"))
@@ -112,7 +169,14 @@ def nearest(
     filed = steps.cut(same.groupBy("v").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")))
     seen = unit([r.v for r in filed.orderBy(F.xxhash64("v", F.lit(seed))).select("v").limit(sample).collect()])
     rng = np.random.default_rng(seed)
+    leaf_rows = max(leaf_rows, min(n // LEAVES, MOST_ROWS))
     forest = [grow(seen, max(4, round(leaf_rows * len(seen) / n)), rng) for _ in range(trees)]
+    asked = asked.where(F.size("v") == width).distinct()
+    tried = asked.orderBy(F.xxhash64("query_id", F.lit(seed)), "query_id").limit(checked).collect()
+    if not tried:
+        return spark.createDataFrame([], out)
+    visited = leaves_needed(filed, forest, [q.query_id for q in tried], unit([q.v for q in tried]), seen, k, recall)
+    slices = 1 + asked.count() * visited // (GROUP * sum(len(values) + 1 for _, values, _ in forest))
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -148,8 +212,12 @@ def nearest(
         return pd.DataFrame(found, columns=["query_id", "vec_id", "v", "q"])
 
     held = filed.select("v", "ids").mapInArrow(file, "tree int, leaf int, v array<double>, ids array<bigint>")
-    asked = asked.where(F.size("v") == width).distinct().repartition("query_id").mapInArrow(ask, "tree int, leaf int, query_id bigint, v array<double>")
-    pairs = held.groupBy("tree", "leaf").cogroup(asked.groupBy("tree", "leaf")).applyInPandas(compare, "query_id bigint, vec_id bigint, v array<double>, q array<double>")
+    asked = asked.repartition("query_id").mapInArrow(ask, "tree int, leaf int, query_id bigint, v array<double>")
+    if slices > 1:
+        held = held.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+        asked = asked.withColumn("slice", F.pmod(F.xxhash64("query_id"), F.lit(slices)).cast("int"))
+    keys = ["tree", "leaf", "slice"][: 3 if slices > 1 else 2]
+    pairs = held.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(compare, "query_id bigint, vec_id bigint, v array<double>, q array<double>")
 
     def dot(a: str, b: str) -> Column:
         return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)

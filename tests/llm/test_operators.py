@@ -209,6 +209,19 @@ def test_nearest_neighbours(spark):
     assert sorted(got) == list(range(0, 400, 50)) and hits >= 36 and got[50] == [51, 52, 53, 54, 55]
 
 
+@pytest.mark.parametrize("group", [nearest.GROUP, 20])
+def test_neighbours_are_found_among_many_leaves(spark, monkeypatch, group):
+    monkeypatch.setattr(nearest, "GROUP", group)  # a small one deals the queries of a leaf to several tasks
+    x = np.random.default_rng(6).standard_normal((3000, 24))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id BIGINT, embedding ARRAY<DOUBLE>")
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    close = unit[::50] @ unit.T
+    close[np.arange(60), np.arange(0, 3000, 50)] = -2
+    want = {(50 * q, int(v)) for q, row in enumerate(np.argsort(-close, axis=1)[:, :5]) for v in row}
+    got = nearest.nearest(vectors, vectors.where("vec_id % 50 = 0"), trees=2, leaf_rows=4).collect()
+    assert len(got) == 300 and len(want & {(r.query_id, r.vec_id) for r in got}) >= 0.9 * 300
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(4)
     clean, bad = ["w" + chr(97 + i // 26) + chr(97 + i % 26) for i in range(300)], ["vile", "nasty", "foul"]
