@@ -28,6 +28,9 @@ URL_CODED = re.compile(r"[^\s%]*(?:%[0-9A-Fa-f]{2}[^\s%]*)+")
 UNICODE_CODED = re.compile(r"[^\s\\]*(?:\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})[^\s\\]*)+")
 UNICODE_UNIT = re.compile(r"\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
+#: Words with nothing but a line end and indents between them; text may stand before the first and after the last.
+WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:[\x20\t]*+(?:\r\n?|\n)[\x20\t]*+[A-Za-z0-9+/_-]++)++={0,2}")
 
 Span = tuple[str, int, int]
 
@@ -53,6 +56,27 @@ def readable(data: bytes) -> str | None:
     return text if all(c.isprintable() or c.isspace() for c in text) else None
 
 
+def base64_parts(text: str) -> Iterator[tuple[int, int, str]]:
+    """Start, end and characters of what may be base64: every long word, and
+    lines of one width joined with the shorter one that ends them."""
+    for m in BASE64.finditer(text):
+        yield *m.span(), m[0]
+    for run in WRAPPED.finditer(text):
+        lines = [m.span() for m in BASE64_LINE.finditer(text, *run.span())]
+        widths = [len(text[a:b].rstrip("=")) for a, b in lines]
+        first = 0
+        while first < len(lines):
+            last = first + 1
+            while last < len(lines) and widths[last] == widths[first]:
+                last += 1
+            end = last + (last < len(lines) and widths[last] < widths[first])
+            # the first line can be of another width, as other text may stand before it
+            for start in {first, 0} if first == 1 else {first}:
+                if end - start > 1 and sum(widths[start:end]) >= 16:
+                    yield lines[start][0], lines[end - 1][1], "".join(text[a:b] for a, b in lines[start:end])
+            first = last
+
+
 def unwrapped(text: str) -> Iterator[tuple[int, int, str]]:
     """Encoded parts of a layer: start, end and what they decode to."""
     if "%" in text:
@@ -63,14 +87,14 @@ def unwrapped(text: str) -> Iterator[tuple[int, int, str]]:
         for m in UNICODE_CODED.finditer(text):
             inner = UNICODE_UNIT.sub(lambda u: chr(int(u[1] or u[2], 16)), m[0])
             yield *m.span(), inner.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
-    for m in BASE64.finditer(text):
-        body = m[0].rstrip("=")
+    for start, end, body in base64_parts(text):
+        body = body.rstrip("=")
         try:
             data = base64.b64decode(body + "=" * (-len(body) % 4), altchars=b"-_" if "-" in body or "_" in body else None, validate=True)
         except (binascii.Error, ValueError):
             continue
         if inner := readable(data):
-            yield *m.span(), inner
+            yield start, end, inner
 
 
 def all_spans(text: str) -> tuple[list[Span], list[Span]]:

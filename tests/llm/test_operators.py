@@ -170,6 +170,19 @@ def test_secrets_in_layers():
     assert secret_scan.all_spans("") == ([], []) and secret_scan.redacted("clean", []) == "clean"
 
 
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+@pytest.mark.parametrize("before, after", [("", ""), ("key: ", "\nThe end."), ("-----BEGIN DATA-----\n", "\n-----END DATA-----"), ("documentation\n", " and on")])
+def test_secrets_in_wrapped_base64(pack, before, after):
+    # a made-up password that the end of the first line splits
+    clear = "".join(random.Random(1).choices("abcdefgh ", k=49)) + " password=hunter22x " + "".join(random.Random(2).choices("abcdefgh ", k=90))
+    for end in ("\n", "\r\n"):
+        coded = base64.encodebytes(pack(clear.encode())).decode().strip().replace("\n", end)
+        text = before + coded + after
+        spans = secret_scan.all_spans(text)[1]
+        assert coded in {text[a:b] for _, a, b in spans}
+        assert secret_scan.redacted(text, spans) == f"{before}[secret]{after}"
+
+
 def test_licences():
     got = license_scan.scan_text(b"x CC-BY. Licensed under the Apache License, Version 2.0; all rights RESERVED all rights")
     assert (got["n_words"], got["n_base"], got["first_word"], got["last_word"]) == (16, 2, 1, 11)
