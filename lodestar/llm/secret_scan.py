@@ -1,14 +1,15 @@
 """Secrets in texts, also those wrapped in encodings.
 
-Each text is a work list of layers. A layer is searched, then every part of
-it that is URL-, Unicode- or base64-encoded or compressed is unwrapped into a
-new layer, until nothing new comes out; a layer that the same part has given
-before is not searched again. Finds in an inner layer are mapped to the part of the text that holds it.
+Each text is a work list of layers. A layer is searched, then unwrapped into
+new ones, until nothing new comes out: the layer with its URL or Unicode
+escapes decoded, and every part of it that is base64, decompressed if need be.
+A layer that the same part has given before is not searched again. Escapes keep
+the place of every character, so a find behind them is mapped to its own
+characters; a find in base64 is mapped to all of the base64.
 """
 
 from __future__ import annotations
 
-import base64
 import binascii
 import re
 import zlib
@@ -24,8 +25,7 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-URL_CODED = re.compile(r"[^\s%]*(?:%[0-9A-Fa-f]{2}[^\s%]*)+")
-UNICODE_CODED = re.compile(r"[^\s\\]*(?:\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})[^\s\\]*)+")
+URL_UNIT = re.compile(r"%([0-9A-Fa-f]{2})")
 UNICODE_UNIT = re.compile(r"\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
@@ -42,18 +42,26 @@ def plain_spans(text: str) -> list[Span]:
     return spans + [("hex", *m.span()) for m in HEX.finditer(text)]
 
 
-def readable(data: bytes) -> str | None:
-    """The text that ``data`` is, decompressed if need be; None for other bytes."""
+def readable(data: bytes) -> str:
+    """The text in ``data``, decompressed if need be. Finds are ASCII, so other
+    bytes can stand for any character; without zeros, UTF-16 reads like ASCII."""
     if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
         try:
             data = zlib.decompress(data, 47)
         except zlib.error:
             pass
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text if all(c.isprintable() or c.isspace() for c in text) else None
+    return data.replace(b"\0", b"").decode("latin-1")
+
+
+def unescaped(text: str, unit: re.Pattern[str]) -> tuple[str, list[int]]:
+    """The text with every escape as one character, and where each character
+    starts in ``text``, with the end of the text last."""
+    parts, starts, at = [], [], 0
+    for m in unit.finditer(text):
+        parts += [text[at : m.start()], chr(int(m[m.lastindex], 16))]
+        starts += range(at, m.start() + 1)
+        at = m.end()
+    return "".join([*parts, text[at:]]), [*starts, *range(at, len(text) + 1)]
 
 
 def base64_parts(text: str) -> Iterator[tuple[int, int, str]]:
@@ -77,24 +85,11 @@ def base64_parts(text: str) -> Iterator[tuple[int, int, str]]:
             first = last
 
 
-def unwrapped(text: str) -> Iterator[tuple[int, int, str]]:
-    """Encoded parts of a layer: start, end and what they decode to."""
-    if "%" in text:
-        for m in URL_CODED.finditer(text):
-            if inner := readable(unquote_to_bytes(m[0])):
-                yield *m.span(), inner
-    if "\\" in text:
-        for m in UNICODE_CODED.finditer(text):
-            inner = UNICODE_UNIT.sub(lambda u: chr(int(u[1] or u[2], 16)), m[0])
-            yield *m.span(), inner.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
-    for start, end, body in base64_parts(text):
-        body = body.rstrip("=")
-        try:
-            data = base64.b64decode(body + "=" * (-len(body) % 4), altchars=b"-_" if "-" in body or "_" in body else None, validate=True)
-        except (binascii.Error, ValueError):
-            continue
-        if inner := readable(data):
-            yield start, end, inner
+def from_base64(body: str) -> str:
+    """What base64 of either alphabet holds; a last character without a partner is left out."""
+    body = body.rstrip("=").replace("-", "+").replace("_", "/")
+    body = body[: len(body) - (len(body) % 4 == 1)]
+    return readable(binascii.a2b_base64(body + "=" * (-len(body) % 4)))
 
 
 def all_spans(text: str) -> tuple[list[Span], list[Span]]:
@@ -102,15 +97,22 @@ def all_spans(text: str) -> tuple[list[Span], list[Span]]:
     layers, each sorted by start, then kind as in ``KINDS``."""
     order = lambda s: (s[1], KINDS.index(s[0]), s[2])
     base = plain_spans(text)
-    found, seen, work = set(base), set(), [(text, None)]
+    # a layer lies in one place of the text, or its characters start at places of their own
+    found, seen, work = set(base), set(), [(text, None, None)]
     while work:
-        layer, outer = work.pop()
-        for start, end, inner in unwrapped(layer):
-            place = outer or (start, end)
-            if (place, inner) not in seen:  # some archives unpack to themselves
-                seen.add((place, inner))
-                found.update((kind, *place) for kind, _, _ in plain_spans(inner))
-                work.append((inner, place))
+        layer, place, starts = work.pop()
+        inner = []
+        for mark, unit in (("%", URL_UNIT), ("\\", UNICODE_UNIT)):
+            if mark in layer and unit.search(layer):
+                plain, at = unescaped(layer, unit)
+                inner.append((plain, place, None if place else [starts[i] for i in at] if starts else at))
+        for start, end, body in base64_parts(layer):
+            inner.append((from_base64(body), place or ((starts[start], starts[end]) if starts else (start, end)), None))
+        for new in inner:
+            if new[:2] not in seen:  # some archives unpack to themselves
+                seen.add(new[:2])
+                found.update((kind, *(new[1] or (new[2][a], new[2][b]))) for kind, a, b in plain_spans(new[0]))
+                work.append(new)
     return sorted(base, key=order), sorted(found, key=order)
 
 

@@ -183,6 +183,18 @@ def test_secrets_in_wrapped_base64(pack, before, after):
         assert secret_scan.redacted(text, spans) == f"{before}[secret]{after}"
 
 
+def test_secrets_among_other_characters():
+    # made-up passwords beside escapes and bytes that are not UTF-8 text
+    masked = lambda text: secret_scan.redacted(text, secret_scan.all_spans(text)[1])
+    assert masked("q=caf%E9&next=password%3Dhunter22x&b=%20c") == "q=caf%E9&next=[secret]&b=%20c"
+    assert masked("password=hunter22x,clean%20text") == "[secret],clean%20text"
+    assert masked(r"caf\u00e9,password\u003dhunter22x,\x41") == r"caf\u00e9,[secret],\x41"
+    assert masked("a%20" + quote(r"b,password\x3dhunter22x,c")) == "a%20b%2C[secret]%2Cc"
+    for code in ("utf-8-sig", "utf-16", "utf-16-le"):
+        assert masked(f"a {base64.b64encode('password=hunter22x é'.encode(code)).decode()} b") == "a [secret] b"
+    assert masked(f"a {base64.b64encode(bytes(range(128, 256)) + b' password=hunter22x').decode()} b") == "a [secret] b"
+
+
 def test_licences():
     got = license_scan.scan_text(b"x CC-BY. Licensed under the Apache License, Version 2.0; all rights RESERVED all rights")
     assert (got["n_words"], got["n_base"], got["first_word"], got["last_word"]) == (16, 2, 1, 11)
