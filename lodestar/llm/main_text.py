@@ -4,6 +4,8 @@ Every element gets its characters per tag, lowered by the share of them that
 stands in links. The element whose children's densities add up to most holds
 the article. The lowest density on the path from it up to the body is the
 threshold that text beside that path has to reach to belong to the article.
+Forms, and elements named like the parts around an article, are left out unless
+they wrap the article.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that are never part of an article.
-SKIPPED = frozenset("script style noscript template head title nav footer aside form button select textarea iframe object svg canvas dialog menu".split())
+SKIPPED = frozenset("script style noscript template head title nav footer aside button select textarea iframe object svg canvas dialog menu".split())
 #: Words in class, id or role that name the parts around an article.
 AROUND = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent cookie cookies "
@@ -32,12 +34,17 @@ SCOPES = frozenset("ul ol dl table tbody thead tfoot body html article section m
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "skip", "main", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "skip", "named", "around", "main", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: Node | None, skip: bool):
+    def __init__(self, tag: str, parent: Node | None, skip: bool, named: bool = False):
         self.tag, self.parent, self.skip = tag, parent, skip or bool(parent and parent.skip)
+        self.named = named
+        self.around = tag == "form" or named and tag not in ("article", "main")
         self.main = tag in ("article", "main") or bool(parent and parent.main)
         self.parts: list[Node | str] = []
+        self.clear()
+
+    def clear(self) -> None:
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
@@ -63,8 +70,8 @@ class Page(HTMLParser):
                     self.at = up.parent
                 up = up.parent
         named = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
-        skip = tag in SKIPPED or tag not in ("article", "main") and bool(named & AROUND) or tag == "header" and not self.at.main
-        node = Node(tag, self.at, skip or any(k == "hidden" for k, _ in attrs))
+        skip = tag in SKIPPED or tag == "header" and not self.at.main
+        node = Node(tag, self.at, skip or any(k == "hidden" for k, _ in attrs), bool(named & AROUND))
         self.at.parts.append(node)
         self.nodes.append(node)
         if tag not in VOID:
@@ -103,9 +110,9 @@ def text_of(node: Node, above: frozenset[Node] = frozenset(), on_path: frozenset
     return " ".join("".join(out).split())
 
 
-def main_text(html: str | None) -> str:
-    """The article of a page as one line; '' if there is none."""
-    page = Page(html or "")
+def densest(page: Page) -> Node | None:
+    """Weigh all elements that aren't skipped; the one whose children's
+    densities add up to most, None for a page without text."""
     for x in reversed(page.nodes):  # children come after their parents
         if x.skip:
             continue
@@ -118,7 +125,7 @@ def main_text(html: str | None) -> str:
             up.link_chars, up.link_tags = up.link_chars + x.link_chars, up.link_tags + x.link_tags
     body = page.root
     if not body.chars:
-        return ""
+        return None
     around = body.link_chars / body.chars
     for x in page.nodes:
         if x.skip or not x.chars:
@@ -128,8 +135,33 @@ def main_text(html: str | None) -> str:
         x.density = c / t * math.log(max(c / lc * t / lt, 1.0) + 1e-9) / max(math.log(base), 1.0)
         if x.parent:
             x.parent.total += x.density
-    best = max((x for x in page.nodes if not x.skip), key=lambda x: x.total)
-    path = [best]
+    return max((x for x in page.nodes if not x.skip), key=lambda x: x.total)
+
+
+def skip_around(page: Page, best: Node) -> None:
+    """Skip forms and elements named like the parts around an article, but not
+    those that hold an article or main element or, on pages without, ``best``."""
+    articles = [x for x in page.nodes if x.tag in ("article", "main") and x.chars and not x.named and not x.parent.main]
+    wrappers = set()
+    for x in articles or [best]:
+        while x and x not in wrappers:
+            wrappers.add(x)
+            x = x.parent
+    for x in page.nodes:
+        x.skip = x.skip or x.around and x not in wrappers or bool(x.parent and x.parent.skip)
+        x.clear()
+
+
+def main_text(html: str | None) -> str:
+    """The article of a page as one line; '' if there is none."""
+    page = Page(html or "")
+    best = densest(page)
+    if best and any(x.around and not x.skip for x in page.nodes):
+        skip_around(page, best)
+        best = densest(page)
+    if not best:
+        return ""
+    body, path = page.root, [best]
     while path[-1].parent:
         path.append(path[-1].parent)
     if best.main:

@@ -215,6 +215,15 @@ def test_main_text(article):
     assert [main_text.main_text(x) for x in (None, "", "<nav>x</nav>", "<p>a<p>b")] == ["", "", "", "a b"]
 
 
+@pytest.mark.parametrize("article", ["article", "div"])
+@pytest.mark.parametrize("wrapper", ['div class="content has-sidebar"', 'div id="page" class="no-header"', "form"])
+def test_main_text_in_a_wrapper_named_like_other_parts(wrapper, article):
+    parts = "".join(f"<p>Part {i} of a longer tale, told slowly and at length.</p>" for i in range(6))
+    around = '<div class="sidebar"><a href=/>Home</a></div><div class="comments"><p>First!</p></div>'
+    page = f"<body><{wrapper}><{article}>{parts}</{article}>{around}</{wrapper.split()[0]}><div class=ad>Buy</div>"
+    assert main_text.main_text(page) == " ".join(f"Part {i} of a longer tale, told slowly and at length." for i in range(6))
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(2)
     x = rng.standard_normal((400, 8)).astype(np.float32)
