@@ -131,12 +131,13 @@ class LicenceAutomaton:
             long.append((len(text) - size, len(text), state))
         return found, long
 
-    def covered(self, long: list[tuple[int, int, int]], gap: int) -> dict[int, tuple[float, int, int]]:
-        """For every template the share of its words in its best chain of runs,
-        and where the chain starts and ends in the file. Runs of a chain follow
-        each other in both, at most ``gap`` words apart."""
+    def covered(self, long: list[tuple[int, int, int]], gap: int, least: float) -> tuple[float, dict[int, list[tuple[float, int, int]]]]:
+        """The greatest share of a template's words in a chain of runs, and for
+        every template its chains of share ``least`` that don't overlap, with
+        their start and end in the file. Runs of a chain follow each other in
+        both, at most ``gap`` words apart."""
         chains: dict[int, list[tuple[int, int, int, int]]] = defaultdict(list)
-        best: dict[int, tuple[float, int, int]] = {}
+        top, full = 0.0, defaultdict(list)
         for start, end, state in long:
             for t, at in self.ends[state]:
                 words_, first = end - start, start
@@ -147,9 +148,14 @@ class LicenceAutomaton:
                     if new > 0 and to - gap <= at - (end - start) + gap and n + new > words_:
                         words_, first = n + new, file_first
                 chains[t].append((words_, at, end, first))
-                if (share := words_ / len(self.texts[t])) > best.get(t, (0,))[0]:
-                    best[t] = share, first, end
-        return best
+                top = max(top, share := words_ / len(self.texts[t]))
+                if share >= least:
+                    kept = full[t]
+                    if not kept or first >= kept[-1][2]:
+                        kept.append((share, first, end))
+                    elif share > kept[-1][0] and (len(kept) == 1 or first >= kept[-2][2]):
+                        kept[-1] = share, first, end
+        return top, full
 
 
 @cache
@@ -161,14 +167,14 @@ def scan_text(text: bytes | None, least: int = 3, gap: int = 12, share: float =
     """Phrases and licences of one file; see ``scan``."""
     licences, file = automaton(), words(text)
     found, long = licences.runs(file, least)
-    best = licences.covered(long, gap)
+    top, full = licences.covered(long, gap, share)
     base = {licences.labels[p] for _, p in found}
-    spans = sorted((a, b, licences.labels[t]) for t, (s, a, b) in best.items() if s >= share and t not in licences.phrases)
+    spans = sorted((a, b, licences.labels[t]) for t, chains in full.items() if t not in licences.phrases for _, a, b in chains)
     starts = [a for a, _ in found]
     return {
         "n_words": len(file), "n_base": len(found), "first_word": min(starts, default=None), "last_word": max(starts, default=None),
         "base_labels": sorted(base), "labels": sorted(base | {label for *_, label in spans}),
-        "score": 1.0 if base else min(1.0, max((s for s, *_ in best.values()), default=0.0)),
+        "score": 1.0 if base else min(1.0, top),
         "spans": [{"start": a, "end": b, "label": label} for a, b, label in spans],
     }
 

@@ -202,6 +202,9 @@ def test_licences():
     assert license_scan.scan_text(None)["score"] == 0 and license_scan.scan_text(b"the software of all")["labels"] == []
     mit = next(t for label, t in license_scan.TEMPLATES if label == "mit").replace("free of charge", "gratis")
     assert license_scan.scan_text(mit.encode())["labels"] == ["mit"]
+    n = len(license_scan.words(mit.encode()))
+    spans = license_scan.scan_text(f"{mit}\n{mit} and other words {mit}".encode())["spans"]
+    assert [s["label"] for s in spans] == ["mit"] * 3 and [s["start"] // n for s in spans] == [0, 1, 2]
 
 
 @pytest.mark.parametrize("article", ["article", "div"])
