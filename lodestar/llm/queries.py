@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.llm import (
-    decontamination, fm_index, license_scan, main_text, mixing, nearest, secret_scan, simhash, suffix_levels, toxicity,
+    decontamination, fm_index, license_scan, main_text, mixing, nearest, secret_scan, simhash, suffix_levels, token_alignment, toxicity,
 )
 from lodestar.sources.tables import read_table
 
@@ -78,3 +78,9 @@ def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_words(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents without the runs of 35 words that occur more than once."""
     return fm_index.remove_repeats(read_table(spark, sf_dir, "documents")).drop("kept")
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document; the variable
+    TOKENIZER_DIR names the folder of their files."""
+    return token_alignment.align(read_table(spark, sf_dir, "documents"))
