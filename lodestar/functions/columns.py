@@ -118,6 +118,17 @@ def utc_month(ts: str | Column) -> Column:
     return F.trunc(F.date_from_unix_date(days), "month")
 
 
+def ntz_micros(ts: str) -> Column:
+    """Microseconds since 1970 of a TIMESTAMP_NTZ column, whatever the session time zone."""
+    since = F.expr(f"CAST(CAST({ts} - TIMESTAMP_NTZ'1970-01-01 00:00:00' AS INTERVAL SECOND) AS DECIMAL(20, 6))")
+    return (since * 1_000_000).cast("bigint")
+
+
+def tag_key(tag: str | Column) -> Column:
+    """A tag without outer white space and in lower case."""
+    return F.lower(F.regexp_replace(_col(tag), rf"^{UNICODE_SPACE}+|{UNICODE_SPACE}+$", ""))
+
+
 def hours_between(later: str | Column, earlier: str | Column) -> Column:
     """(later - earlier) in hours, fractions kept."""
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(MICROS_PER_HOUR)

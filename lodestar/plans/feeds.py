@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodestar.functions.columns import cvss_v3_band
+from lodestar.functions.columns import cvss_v3_band, utc_month
 from lodestar.operators import relational as rel
 from lodestar.operators import sketches
 from lodestar.sources import feeds as fd
@@ -232,6 +232,26 @@ def cve_score_drift(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def cve_scores_at_month_end(spark: SparkSession, tables: str) -> DataFrame:
+    """The base score in force for every ID at the end of each month, from the
+    last download that holds the ID.
+
+    Each ID keeps one row per month with a download of it; these rows are then
+    carried on to the next one, or to the month of the last valid file."""
+    parsed = fd.parsed_files(read_table(spark, tables, CVE_FEED_DOWNLOADS), keep=("file_id", "fetchedAt")).where("valid")
+    it = parsed.select("file_id", "fetchedAt", F.posexplode_outer("items").alias("item_pos", "item"))
+    score = F.struct("file_id", fd.flat_columns("item")[FLAT.index("baseScore")])
+    # the row without an ID stands for files, so that empty ones count as downloads too
+    monthly = it.groupBy(F.col("item.cve.CVE_data_meta.ID").alias("ID"), utc_month("fetchedAt").alias("month")).agg(
+        F.max_by(score, F.struct("fetchedAt", "file_id", "item_pos")).alias("score")
+    )
+    monthly = spark.read.parquet(reports.write_table(monthly, run_folder(spark, "scores_at_month_end"), "monthly"))
+    last = monthly.agg(F.max("month")).first()[0]
+    following = monthly.where("ID IS NOT NULL").withColumn("next", F.lead("month").over(Window.partitionBy("ID").orderBy("month")))
+    months = F.sequence("month", F.coalesce(F.add_months("next", -1), F.lit(last)), F.expr("INTERVAL 1 MONTH"))
+    return following.select("ID", F.explode(months).alias("month"), "score.file_id", "score.baseScore")
+
+
 def cve_severity_check(spark: SparkSession, tables: str) -> DataFrame:
     """Items with CVSS v3 data whose stated severity differs from the band of
     their base score (case matters; NULL against non-NULL differs)."""

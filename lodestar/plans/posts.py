@@ -8,7 +8,9 @@ treats repeats.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import itertools
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.columns import digits_only, hours_between, score_bucket, utc_month
@@ -454,6 +456,27 @@ def question_resolution_time(spark: SparkSession, tables: str) -> DataFrame:
     return exact_median_by(timed, "tag", "hours", count_alias="n_resolved", median_alias="median_hours")
 
 
+def posts_summary_cube(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct posts for every combination of type, tag and year, with all
+    subtotals; the all_ flags tell a total from a value that is NULL.
+
+    The combinations of an id meet in one row, which counts once in each total
+    it belongs to. So posts are shuffled once, not once per kind of total."""
+    dimensions = {"postTypeId": "all_types", "tag": "all_tags", "year": "all_years"}
+    rows = posts(spark, tables).select("id", "postTypeId", "tag", F.year(utc_month("creationDate")).alias("year"))
+    ids = rows.groupBy("id").agg(F.collect_set(F.struct(*dimensions)).alias("found"))
+
+    def kept(totals: tuple[bool, ...]) -> Column:
+        def masked(c: Column) -> Column:
+            values = [F.when(F.lit(not t), c[d]).alias(d) for d, t in zip(dimensions, totals)]
+            return F.struct(*values, *(F.lit(t).alias(flag) for flag, t in zip(dimensions.values(), totals)))
+
+        return F.array_distinct(F.transform("found", masked))
+
+    every = F.flatten(F.array(*[kept(t) for t in itertools.product((False, True), repeat=3)]))
+    return ids.select(F.inline(every)).groupBy(*dimensions, *dimensions.values()).agg(F.count(F.lit(1)).alias("n_posts"))
+
+
 # --- reference SQL (DuckDB dialect) over the raw ``posts`` and ``users`` tables ---
 
 POPULAR_TAGS_SQL = """
@@ -637,3 +660,8 @@ SELECT q.tag, count(*) AS n_resolved,
 FROM q JOIN a ON a.question_id = q.question_id AND a.answer_id = q.answer_id
 WHERE q.answer_id IS NOT NULL GROUP BY q.tag
 """
+POSTS_SUMMARY_CUBE_SQL = """
+SELECT postTypeId, tag, CAST(year AS INT) AS year, grouping(postTypeId) = 1 AS all_types, grouping(tag) = 1 AS all_tags,
+  grouping(year) = 1 AS all_years, count(DISTINCT id) AS n_posts
+FROM (SELECT *, year(timezone('UTC', creationDate)) AS year FROM posts) GROUP BY CUBE (postTypeId, tag, year)
+"""

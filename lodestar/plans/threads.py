@@ -6,10 +6,10 @@ non-NULL value, so reruns and repeated loads give the same post.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodestar.functions.columns import UNICODE_SPACE, digits_only, utc_month
+from lodestar.functions.columns import UNICODE_SPACE, digits_only, tag_key, utc_month
 from lodestar.operators import relational as rel
 from lodestar.plans.posts import ANSWER, QUESTION, posts
 from lodestar.sources import reports
@@ -116,6 +116,38 @@ def author_retention(spark: SparkSession, tables: str) -> DataFrame:
     return counted.join(sizes, "cohort_month").select("cohort_month", "months_later", "n_authors", "cohort_size")
 
 
+def question_backlog_peak(spark: SparkSession, tables: str) -> DataFrame:
+    """Per tag, the most questions that waited for a first answer at the same
+    time, the first moment with that many, and how many still wait.
+
+    Questions that open and close are steps up and down. Steps are summed per
+    day first, so the running count of a day needs only the total before it, and
+    a tag with very many questions is spread over its days."""
+    merged = merged_posts(posts(spark, tables), "postTypeId", "parentId", "tag", "creationDate")
+    asks = F.col("postTypeId") == QUESTION
+    question = F.when(asks, F.struct(tag_key("tag").alias("tag"), F.col("creationDate").alias("opened")))
+    waits = (
+        merged.select(F.when(asks, F.col("id")).when(F.col("postTypeId") == ANSWER, F.col("parentId")).alias("question_id"),
+                      question.alias("q"), F.when(~asks, F.col("creationDate")).alias("answered"))
+        .where("question_id IS NOT NULL").groupBy("question_id").agg(F.max("q").alias("q"), F.min("answered").alias("closed"))
+        .where("q.tag <> ''").select("q.*", "closed")
+    )
+    waits = spark.read.parquet(reports.write_table(waits, run_folder(spark, "question_backlog"), "waits"))
+    steps = waits.where("closed IS NULL OR closed > opened").select("tag", F.inline(F.array(
+        F.struct(F.col("opened").alias("at"), F.lit(1).alias("step")), F.struct(F.col("closed").alias("at"), F.lit(-1).alias("step"))
+    ))).where("at IS NOT NULL").groupBy("tag", "at").agg(F.sum("step").alias("step"))
+    day = F.floor(F.unix_micros("at") / F.lit(86_400_000_000)).alias("day")
+    before = Window.partitionBy("tag").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = steps.groupBy("tag", day).agg(F.sum("step").alias("total")).select("tag", "day", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("before"))
+    running = F.sum("step").over(Window.partitionBy("tag", "day").orderBy("at"))
+    counted = steps.select("*", day).withColumn("running", running).join(days, ["tag", "day"]).withColumn("open", F.col("before") + F.col("running"))
+    peaks = counted.groupBy("tag").agg(F.max(F.struct("open", (-F.unix_micros("at")).alias("early"))).alias("peak"))
+    tags = waits.groupBy("tag").agg(F.count_if(F.col("closed").isNull()).alias("still_open"))
+    return tags.join(peaks, "tag", "left").select(
+        "tag", F.coalesce("peak.open", F.lit(0)).alias("max_open"), F.timestamp_micros(-F.col("peak.early")).alias("reached_at"), "still_open"
+    )
+
+
 # --- reference SQL (DuckDB dialect) over the raw ``posts`` table ---
 
 _MERGED = """
@@ -148,3 +180,16 @@ WITH a AS (SELECT DISTINCT ownerUserId AS u, CAST(date_trunc('month', creationDa
 SELECT cohort_month, CAST(date_diff('month', cohort_month, m) AS INT) AS months_later, count(*) AS n_authors, cohort_size
 FROM a JOIN c USING (u) JOIN s USING (cohort_month) GROUP BY ALL
 """
+QUESTION_BACKLOG_PEAK_SQL = r"""
+WITH m AS (SELECT id, max(postTypeId) AS kind, max(parentId) AS parent, max(tag) AS tag, max(creationDate) AS made FROM posts GROUP BY id)
+, a AS (SELECT parent, min(made) AS closed FROM m WHERE kind = 2 GROUP BY parent)
+, q AS (SELECT lower(regexp_replace(tag, '^\s+|\s+$', '', 'g')) AS tag, made AS opened, closed FROM m LEFT JOIN a ON a.parent = id WHERE kind = 1)
+, o AS (SELECT * FROM q WHERE tag <> '' AND (closed IS NULL OR closed > opened))
+, s AS (SELECT tag, "at", sum(step) AS step FROM (
+    SELECT tag, opened AS "at", 1 AS step FROM o UNION ALL SELECT tag, closed, -1 FROM o WHERE closed IS NOT NULL) GROUP BY ALL)
+, r AS (SELECT tag, "at", sum(step) OVER (PARTITION BY tag ORDER BY "at") AS open FROM s)
+, p AS (SELECT tag, max(open) AS open, arg_min("at", (-open, "at")) AS "at" FROM r GROUP BY tag)
+SELECT tag, CAST(coalesce(any_value(p.open), 0) AS BIGINT) AS max_open, any_value(p."at") AS reached_at,
+  count(*) FILTER (WHERE closed IS NULL) AS still_open
+FROM q LEFT JOIN p USING (tag) WHERE tag <> '' GROUP BY tag
+"""

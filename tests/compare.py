@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["posts", "post_exports", "users", "person_records", "cve_feed_files", "text_files"]
+TABLES = ["posts", "post_exports", "users", "person_records", "cve_feed_files", "text_files", "events"]
 
 
 def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from lodestar.streaming import jobs
+from lodestar.streaming import answers, jobs, sessions
 
 SCHEMA = jobs.POSTS_SCHEMA
 
@@ -62,3 +62,48 @@ def test_late_posts_once_per_distinct_row(spark, tmp_path):
     jobs.start_late_posts(stream(spark, src), out, ck).awaitTermination()
     got = sorted((r.id, r.delay_hours) for r in jobs.read_late_posts(spark, out).collect())
     assert got == [(1, 72.0), (3, 72.0)]
+
+
+def asked(i, day, loaded=None):
+    return (i, 1, None, None, 1, None, None, t(day), t(day if loaded is None else loaded), None)
+
+
+def answer(i, parent, day, loaded=None):
+    return (i, 2, None, parent, 1, None, None, t(day), t(day if loaded is None else loaded), None)
+
+
+def test_answers_pair_whichever_arrives_first(spark, tmp_path):
+    src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    arrive(spark, src, [answer(10, 1, 3), asked(2, 0), answer(11, 2, 7), answer(12, 2, 8)])
+    answers.start_answers_within(stream(spark, src), out, ck).awaitTermination()
+    arrive(spark, src, [asked(1, 0, 9), asked(2, 0), answer(13, 1, -1)])
+    answers.start_answers_within(stream(spark, src), out, ck).awaitTermination()
+    assert sorted((r.question_id, r.answer_id) for r in answers.read_answers_within(spark, out).collect()) == [(1, 10), (2, 11)]
+
+
+def test_unanswered_questions_are_reported_once(spark, tmp_path):
+    src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    arrive(spark, src, [asked(1, 0), asked(2, 0), answer(9, 3, 0)])
+    arrive(spark, src, [answer(10, 1, 7), asked(3, 5)])
+    answers.start_unanswered(stream(spark, src), out, ck).awaitTermination()
+    assert answers.read_unanswered(spark, out).count() == 0
+    arrive(spark, src, [asked(2, 0, 8), answer(11, 2, 8), asked(4, 8)])
+    arrive(spark, src, [asked(5, 20)])
+    answers.start_unanswered(stream(spark, src), out, ck).awaitTermination()
+    answers.start_unanswered(stream(spark, src), out, ck).awaitTermination()
+    assert sorted((r.question_id, r.due_at) for r in answers.read_unanswered(spark, out).collect()) == [(2, t(7)), (4, t(15))]
+
+
+def test_a_late_event_joins_two_sessions(spark, tmp_path):
+    src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    schema = "event_id BIGINT, ts TIMESTAMP_NTZ, user_id BIGINT"
+    minute = lambda m: dt.datetime(2024, 1, 1, 23) + dt.timedelta(minutes=m)
+
+    def visit(rows):
+        spark.createDataFrame([(i, m if m is None else minute(m), u) for i, m, u in rows], schema).write.mode("append").parquet(src)
+        sessions.start_sessions(spark.readStream.schema(schema).parquet(src), out, ck).awaitTermination()
+        return sorted((r.user_id, r.session_start, r.session_end, r.n_events) for r in sessions.read_sessions(spark, out).collect())
+
+    first = visit([(1, 0, 7), (2, 60, 7), (2, 60, 7), (3, 0, 8), (4, None, 8), (5, 1, None)])
+    assert first == [(7, minute(0), minute(0), 1), (7, minute(60), minute(60), 1), (8, minute(0), minute(0), 1)]
+    assert visit([(6, 30, 7), (7, 31, 8)]) == [(7, minute(0), minute(60), 3), (8, minute(0), minute(0), 1), (8, minute(31), minute(31), 1)]
