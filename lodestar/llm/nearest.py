@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.llm.common import Steps
@@ -102,14 +102,25 @@ def unit(vectors: pd.Series | list) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def sure_scores(queries: np.ndarray, seen: np.ndarray, k: int) -> np.ndarray:
+    """What the ``k`` nearest of every query reach at least, as ``k`` vectors of
+    the sample besides the query itself do."""
+    if len(seen) <= k:
+        return np.full(len(queries), -2.0)
+    return np.partition(queries @ seen.T, -k - 1, axis=1)[:, -k - 1] - 1e-9
+
+
+def cosine(a: np.ndarray, b: np.ndarray) -> float:
+    a, b = np.asarray(a, float), np.asarray(b, float)
+    return float(a @ b / (np.linalg.norm(a) * np.linalg.norm(b)))
+
+
 def leaves_needed(
     filed: DataFrame, forest: list[Tree], query_ids: list[int], queries: np.ndarray, seen: np.ndarray, k: int, recall: float
 ) -> int:
     """How many leaves a search must visit to find the share ``recall`` of the
     ``k`` true neighbours of ``queries`` among all vectors of ``filed``."""
-    # the sample has k neighbours at least this close, besides the query itself
-    close = queries @ seen.T
-    least = np.partition(close, -k - 1, axis=1)[:, -k - 1] - 1e-9 if len(seen) > k else np.full(len(queries), -2.0)
+    least = sure_scores(queries, seen, k)
 
     def closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -150,7 +161,9 @@ def nearest(
     components or have another length than most take no part. Equal vectors
     are filed once, with the ``k`` + 1 smallest vec_ids, as no others can rank.
 
-    The trees are fitted on at most ``sample`` vectors; all are filed. Each query
+    The trees are fitted on at most ``sample`` vectors; all are filed. The sample
+    also tells how near the neighbours of a query are at least, so leaves return
+    only vectors that can rank. Each query
     searches as many leaves as find the share ``recall`` of the true neighbours
     of ``checked`` queries, which are compared with all vectors."""
     spark = vectors.sparkSession
@@ -167,7 +180,8 @@ def nearest(
     first = Window.partitionBy("v").orderBy("vec_id")
     same = rows.where(F.size("v") == width).distinct().withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= k + 1)
     filed = steps.cut(same.groupBy("v").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")))
-    seen = unit([r.v for r in filed.orderBy(F.xxhash64("v", F.lit(seed))).select("v").limit(sample).collect()])
+    drawn = filed.orderBy(F.xxhash64("v", F.lit(seed))).limit(sample).collect()
+    seen = unit([r.v for r in drawn])
     rng = np.random.default_rng(seed)
     leaf_rows = max(leaf_rows, min(n // LEAVES, MOST_ROWS))
     forest = [grow(seen, max(4, round(leaf_rows * len(seen) / n)), rng) for _ in range(trees)]
@@ -191,38 +205,51 @@ def nearest(
             for at in range(0, b.num_rows, 64):
                 part = b.slice(at, 64)
                 if part.num_rows:
-                    found = [search(forest, q, visited) for q in unit(part.column(1).to_numpy(zero_copy_only=False))]
+                    x = unit(part.column(1).to_numpy(zero_copy_only=False))
+                    found = [search(forest, q, visited) for q in x]
                     row = np.repeat(np.arange(len(found)), [len(f) for f in found])
                     trees_, leaves = np.array([x for f in found for x in f]).T
                     take = pa.array(row)
-                    yield pa.RecordBatch.from_arrays([pa.array(trees_, pa.int32()), pa.array(leaves, pa.int32()), part.column(0).take(take), part.column(1).take(take)], ["tree", "leaf", "query_id", "v"])
+                    yield pa.RecordBatch.from_arrays([pa.array(trees_, pa.int32()), pa.array(leaves, pa.int32()), part.column(0).take(take), part.column(1).take(take), pa.array(sure_scores(x, seen, k)[row])], ["tree", "leaf", "query_id", "v", "least"])
+
+    def best_drawn(queries: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The nearest vectors of the sample, so that every query has its ``k`` whatever its leaves hold."""
+        for part in queries:
+            found = []
+            for query, v, close in zip(part.query_id, part.v, unit(part.v) @ seen.T if len(part) else []):
+                near = np.flatnonzero(close >= (np.partition(close, -k - 1)[-k - 1] if len(close) > k else -2) - 1e-12)
+                best = heapq.nsmallest(k, ((-round(close[j], 12), i, j) for j in near for i in drawn[j].ids if i != query))
+                found += [(query, i, cosine(drawn[j].v, v)) for _, i, j in best]
+            yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
     def compare(key: tuple, held: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        """At most ``k`` vectors of a leaf for every query, and only those that the sample doesn't rule out."""
         found = []
         if len(held) and len(asked):
             x, ids = unit(held.v), held.ids.to_list()
             for at in range(0, len(asked), 256):
                 part = asked.iloc[at : at + 256]
                 close = unit(part.v) @ x.T
-                best = np.argpartition(-close, min(k, len(x) - 1), axis=1)[:, : k + 1]
-                # ties with the last of them can hold a smaller vec_id
-                edge = np.take_along_axis(close, best, axis=1).min(axis=1) - 1e-12
-                for i, j in np.argwhere(close >= edge[:, None]):
-                    found += [(part.query_id.iat[i], v, held.v.iat[j], part.v.iat[i]) for v in ids[j]]
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "v", "q"])
+                edge = part.least.to_numpy()
+                if len(x) > k:
+                    edge = np.maximum(edge, np.partition(close, -k - 1, axis=1)[:, -k - 1])
+                near = close >= edge[:, None] - 1e-12
+                for i in np.flatnonzero(near.any(axis=1)):
+                    query = part.query_id.iat[i]
+                    # of equally near ones, those with the smallest vec_ids can rank
+                    best = heapq.nsmallest(k, ((-round(close[i, j], 12), v, j) for j in np.flatnonzero(near[i]) for v in ids[j] if v != query))
+                    found += [(query, v, cosine(held.v.iat[j], part.v.iat[i])) for _, v, j in best]
+        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
     held = filed.select("v", "ids").mapInArrow(file, "tree int, leaf int, v array<double>, ids array<bigint>")
-    asked = asked.repartition("query_id").mapInArrow(ask, "tree int, leaf int, query_id bigint, v array<double>")
+    asked = asked.repartition("query_id")
+    known = asked.mapInPandas(best_drawn, "query_id bigint, vec_id bigint, score double")
+    asked = asked.mapInArrow(ask, "tree int, leaf int, query_id bigint, v array<double>, least double")
     if slices > 1:
         held = held.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
         asked = asked.withColumn("slice", F.pmod(F.xxhash64("query_id"), F.lit(slices)).cast("int"))
     keys = ["tree", "leaf", "slice"][: 3 if slices > 1 else 2]
-    pairs = held.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(compare, "query_id bigint, vec_id bigint, v array<double>, q array<double>")
-
-    def dot(a: str, b: str) -> Column:
-        return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
-
-    scored = pairs.where("query_id <> vec_id").withColumn("score", dot("v", "q") / (F.sqrt(dot("v", "v")) * F.sqrt(dot("q", "q"))))
+    scored = held.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(compare, "query_id bigint, vec_id bigint, score double").union(known)
     scored = scored.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return scored.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -246,6 +246,16 @@ def test_nearest_neighbours(spark):
     assert sorted(got) == list(range(0, 400, 50)) and hits >= 36 and got[50] == [51, 52, 53, 54, 55]
 
 
+def test_neighbours_among_many_vectors_of_one_direction(spark):
+    # powers of two keep the cosine the same to the last bit
+    x = np.random.default_rng(8).standard_normal((40, 8))
+    rows = [(i, (x[0] * 2.0 ** (i % 50 - 25)).tolist()) for i in range(600)] + [(1000 + i, v.tolist()) for i, v in enumerate(x)]
+    vectors = spark.createDataFrame(rows, "vec_id BIGINT, embedding ARRAY<DOUBLE>")
+    got = nearest.nearest(vectors, vectors.where("vec_id % 100 = 0"), leaf_rows=16).orderBy("query_id", "rank").collect()
+    for query in (0, 100, 500, 1000):
+        assert [r.vec_id for r in got if r.query_id == query] == [i for i in range(6) if i != query][:5]
+
+
 @pytest.mark.parametrize("group", [nearest.GROUP, 20])
 def test_neighbours_are_found_among_many_leaves(spark, monkeypatch, group):
     monkeypatch.setattr(nearest, "GROUP", group)  # a small one deals the queries of a leaf to several tasks
