@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,11 @@ PLAIN_BYTES = bytes(
 )
 
 
+def decoded(texts: pa.Array, errors: str = "replace") -> list[str | None]:
+    """Texts from a column of bytes. Strings of a table needn't be valid UTF-8."""
+    return [None if t is None else t.decode("utf-8", errors) for t in texts.to_pylist()]
+
+
 class Steps:
     """Numbered step tables in a new folder under ``spark.checkpoint.dir``.
 
