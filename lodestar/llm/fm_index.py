@@ -101,7 +101,7 @@ def cut_words(text: bytes, spans: list[tuple[int, int]]) -> dict:
         at = b
     kept += words[at:]
     joined = b" ".join(kept)
-    return {"n_words": len(words), "n_removed": len(words) - len(kept), "kept": joined.decode(), "kept_sha256": hashlib.sha256(joined).hexdigest()}
+    return {"n_words": len(words), "n_removed": len(words) - len(kept), "kept": joined, "kept_sha256": hashlib.sha256(joined).hexdigest()}
 
 
 def remove_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
@@ -110,10 +110,10 @@ def remove_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
     overlap and are judged on the input.
 
     Returns one row per row of ``docs``: doc_id, n_words, n_removed, kept (the
-    remaining words, joined by spaces) and its SHA-256. Words are compared by
+    remaining words, joined by spaces, as bytes) and its SHA-256. Words are compared by
     64-bit hashes. NULL texts have no words. Rows equal in doc_id and text count
     as repeats of each other."""
     steps = Steps(docs.sparkSession, "remove_repeats")
     spans = repeated_spans(docs, length, word_symbols, lambda s: s, match_words, steps)
-    kind = pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string()), ("kept_sha256", pa.string())])
-    return without_repeats(docs, spans, cut_words, "struct<n_words:bigint,n_removed:bigint,kept:string,kept_sha256:string>", kind)
+    kind = pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.binary()), ("kept_sha256", pa.string())])
+    return without_repeats(docs, spans, cut_words, "struct<n_words:bigint,n_removed:bigint,kept:binary,kept_sha256:string>", kind)

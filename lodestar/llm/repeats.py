@@ -142,7 +142,7 @@ def repeated_spans(
 
     whole = F.array(F.struct(F.lit(0).alias("first"), F.lit((1 << 31) - 1 - window).alias("last")))
     parts, levels = texts.where("text IS NOT NULL").withColumn("parts", whole), []
-    for k in (window // 4, window * 15 // 16, window):
+    for k in (max(1, window // 4), window * 15 // 16, window):
         found = steps.cut(filed(parts, k))
         twice = found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("around") != F.max("around")).alias("differ")).where("n > 1")
         # two plain shuffles, so that a hot anchor can be split over tasks; the plan is the same at every size
@@ -152,7 +152,7 @@ def repeated_spans(
         if crowded.isEmpty():
             break
         ones = crowded.groupBy("anchor", "around").agg(F.min(F.struct("row", "first", "last")).alias("one"))
-        parts = texts.join(ones.groupBy("one.row").agg(F.collect_list(F.struct("one.first", "one.last")).alias("parts")), "row")
+        parts = texts.join(ones.groupBy("one.row").agg(F.collect_list(F.struct("one.first", "one.last")).alias("parts")).hint("merge"), "row")
 
     found = reduce(DataFrame.union, levels)
     kinds = found.where("differ").groupBy("anchor", "around", "many").agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("one"))
@@ -195,11 +195,11 @@ def repeated_spans(
             yield flush()
 
     # doc_id is passed along so that this join and the one that removes the spans can share one shuffle of the texts
-    pieces = texts.join(wanted, "row").select("doc_id", "text", "pieces").mapInArrow(cut, "anchor bigint, around bigint, n bigint, piece binary")
+    pieces = texts.join(wanted.hint("merge"), "row").select("doc_id", "text", "pieces").mapInArrow(cut, "anchor bigint, around bigint, n bigint, piece binary")
     hits = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         compare, "anchor bigint, around bigint, hit array<struct<first:int,last:int>>"
     ).where(F.size("hit") > 0).union(copied)
-    some = found.where("differ").join(hits, ["anchor", "around"]).select("row", "first", F.explode("hit").alias("h"))
+    some = found.where("differ").join(hits.hint("merge"), ["anchor", "around"]).select("row", "first", F.explode("hit").alias("h"))
     some = some.select("row", (F.col("first") + F.col("h.first")).alias("a"), (F.col("first") + F.col("h.last") + window).alias("b"))
     every = found.where("NOT differ").select("row", F.col("first").alias("a"), (F.col("last") + window).alias("b"))
     return every.union(some).groupBy("row").agg(F.collect_set(F.struct("a", "b")).alias("spans"))
@@ -212,5 +212,5 @@ def without_repeats(docs: DataFrame, spans: DataFrame, remove: Callable[[bytes,
     def removed(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array([remove(t.as_py() or b"", covered([(s["a"], s["b"]) for s in x.as_py() or ()])) for t, x in zip(texts, spans)], kind)
 
-    keyed = keyed_texts(docs).join(spans, "row", "left")
+    keyed = keyed_texts(docs).join(spans.hint("merge"), "row", "left")
     return keyed.select("doc_id", removed.asNondeterministic()("text", "spans").alias("r")).select("doc_id", "r.*")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.llm.common import Steps
+from lodestar.llm.common import Steps, decoded
 
 WORDS = re.compile(r"[^\W\d_]+")
 #: Distinct tell-tale words from which a toxic text has grade 1, 2 and 3.
@@ -53,9 +53,9 @@ class SeverityModel:
 
         @F.arrow_udf("double")
         def severity(texts: pa.Array) -> pa.Array:
-            return pa.array(score(texts.to_pylist()), pa.float64())
+            return pa.array(score(decoded(texts)), pa.float64())
 
-        return severity.asNondeterministic()(F.col(text))
+        return severity.asNondeterministic()(F.col(text).cast("binary"))
 
 
 def fit_cumulative_link(rows: list[np.ndarray], grades: np.ndarray, n_words: int, penalty: float = 0.02, rounds: int = 600):
@@ -100,9 +100,9 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, vocab
 
     @F.arrow_udf("array<string>")
     def distinct_words(texts: pa.Array) -> pa.Array:
-        return pa.array([sorted(text_words(t.as_py())) for t in texts], pa.list_(pa.string()))
+        return pa.array([sorted(text_words(t)) for t in decoded(texts)], pa.list_(pa.string()))
 
-    bags = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("toxic", distinct_words("text").alias("words"))
+    bags = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("toxic", distinct_words(F.col("text").cast("binary")).alias("words"))
     bags = steps.cut(bags.groupBy("words").agg(F.max("toxic").alias("toxic")))
     n, bad = bags.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not 0 < bad < n:

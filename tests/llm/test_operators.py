@@ -227,6 +227,49 @@ def test_main_text_in_a_wrapper_named_like_other_parts(wrapper, article):
     assert main_text.main_text(page) == " ".join(f"Part {i} of a longer tale, told slowly and at length." for i in range(6))
 
 
+TALE = "".join(f"<p>Part {i} of a longer tale, told slowly and at length.</p>" for i in range(6))
+PLAIN_TALE = " ".join(f"Part {i} of a longer tale, told slowly and at length." for i in range(6))
+
+
+@pytest.mark.parametrize("page, text", [
+    (f'<article><header class="entry-header"><h1>Head</h1></header>{TALE}</article>', f"Head {PLAIN_TALE}"),
+    (f'<article><div class="post-header"><h1>Head</h1></div>{TALE}</article>', f"Head {PLAIN_TALE}"),
+    (f'<article>{TALE}<p class="notice">Mind the gap.</p><section id="social-history"><p>Once.</p></section></article>', f"{PLAIN_TALE} Mind the gap. Once."),
+    (f'<article>{TALE}<div class="social"><a href=a>Send</a> <a href=b>Like</a></div><div class="ad">Buy</div></article>', PLAIN_TALE),
+    (f"<main><h1>Head</h1><article>{TALE}</article><div><a href=/>More</a></div><h2>Other tales</h2></main>", f"Head {PLAIN_TALE}"),
+    (f'<div class="post">{TALE}</div><div class="comments">{TALE.replace("tale", "comment") * 3}</div>', PLAIN_TALE),
+    (f'<div class="comments">{TALE}</div><footer>F</footer><p>(c) Us</p>', PLAIN_TALE),
+    (f"<![foo bar]><article>{TALE}<![CDATA[x]]></article><!whatever><![if", PLAIN_TALE),
+])
+def test_parts_of_articles_and_comments(page, text):
+    assert main_text.main_text(f"<body>{page}") == text
+
+
+def test_texts_that_are_not_valid_utf8(spark):
+    # a made-up password among broken bytes
+    rows = [(1, bytearray(b"<article>vile \xff caf\xe9 password=hunter22x</article>")), (2, None), (3, bytearray(b"clean words"))]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text BINARY").selectExpr("doc_id", "CAST(text AS STRING) AS text")
+    kept = secret_scan.redact(docs).where("doc_id = 1").selectExpr("CAST(text AS BINARY) AS b").first().b
+    assert bytes(kept) == b"<article>vile \xff caf\xe9 [secret]</article>"
+    assert docs.select(main_text.extract("text").alias("t")).first().t == "vile \ufffd caf\ufffd password=hunter22x"
+    assert docs.select(secret_scan.scan().alias("s")).first().s.base[0].start == 21
+    model = toxicity.SeverityModel({"vile": 9.0}, (2.0,))
+    assert [r.doc_id for r in toxicity.without_toxic(docs, model).collect()] == [2, 3]
+    for operator in (fm_index, suffix_levels):
+        assert operator.remove_repeats(docs, 3).count() == 3
+
+
+def test_secrets_in_long_chains_and_large_archives(monkeypatch):
+    # a made-up password
+    chained = "%" + "25" * 50_000 + "3D"
+    assert secret_scan.redacted(f"password{chained}hunter22x", secret_scan.all_spans(f"password{chained}hunter22x")[1]) == "[secret]"
+    monkeypatch.setattr(secret_scan, "PIECE", 64)
+    monkeypatch.setattr(secret_scan, "SHARED", 40)
+    for before in range(0, 130, 7):
+        coded = base64.b64encode(gzip.compress(b"." * before + b" password=hunter22x " + b"," * 200)).decode()
+        assert secret_scan.all_spans(coded) == ([], [("assign", 0, len(coded))])
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(2)
     x = rng.standard_normal((400, 8)).astype(np.float32)
