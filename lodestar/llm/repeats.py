@@ -152,7 +152,8 @@ def repeated_spans(
         if crowded.isEmpty():
             break
         ones = crowded.groupBy("anchor", "around").agg(F.min(F.struct("row", "first", "last")).alias("one"))
-        parts = texts.join(ones.groupBy("one.row").agg(F.collect_list(F.struct("one.first", "one.last")).alias("parts")).hint("merge"), "row")
+        # written first: Spark then knows its size, and needn't shuffle all texts for a few
+        parts = texts.join(steps.cut(ones.groupBy("one.row").agg(F.collect_list(F.struct("one.first", "one.last")).alias("parts"))), "row")
 
     found = reduce(DataFrame.union, levels)
     kinds = found.where("differ").groupBy("anchor", "around", "many").agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("one"))

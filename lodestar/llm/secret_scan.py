@@ -4,9 +4,9 @@ Each text is a work list of layers. A layer is searched, then unwrapped into
 new ones, until nothing new comes out: the layer with its URL or Unicode
 escapes decoded, and every part of it that is base64, decompressed if need be.
 A layer that the same part has given before is not searched again; compressed
-data is unpacked and searched piece by piece. Escapes keep
-the place of every character, so a find behind them is mapped to its own
-characters; a find in base64 is mapped to all of the base64.
+data is unpacked and searched piece by piece. Escapes keep the place of every
+character, so a find behind them is mapped to its own characters; a find in
+base64 is mapped to all of the base64.
 """
 
 from __future__ import annotations
