@@ -53,20 +53,37 @@ def once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*[c.alias(k) for k, c in columns.items()]))))
 
 
-def winnow(df: DataFrame, window: int, keep: list[str]) -> DataFrame:
-    """The fingerprints of the word hashes in column ``_hashes``: ``keep``,
-    span (the window), gram (hash) and place (0-based first word)."""
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def winnow(hashes: Column, window: int) -> Column:
+    """Two arrays for an array of word hashes:
+
+    * windows: a hash of every window, by its first word
+    * marks: the fingerprints, each with span (the window), gram (hash), first (a
+      word, from 0) and near (hashes of the windows that start there or later and hold the gram)."""
     k = (window + 1) // 2
-    grams = F.transform(
-        fold(F.col("_hashes"), k, lambda x, y: F.xxhash64(x, y)),
-        lambda x, i: x.bitwiseAND(F.lit(HASH_BITS)).bitwiseOR(i.cast("bigint")),
-    )
-    least = F.slice(fold(grams, window - k + 1, lambda x, y: F.least(x, y)), 1, F.greatest(F.size("_hashes") - (window - 1), F.lit(0)))
-    kept = df.select(*keep, F.explode(F.array_distinct(least)).alias("_g"))
-    return kept.select(
-        *keep, F.lit(window).alias("span"), F.shiftright("_g", 32).cast("int").alias("gram"),
-        F.col("_g").bitwiseAND(F.lit((1 << 32) - 1)).cast("int").alias("place"),
-    )
+    n = F.greatest(F.size(hashes) - (window - 1), F.lit(0))
+
+    def read(grams: Column) -> Column:
+        placed = F.transform(grams, lambda x, i: x.bitwiseAND(F.lit(HASH_BITS)).bitwiseOR(i.cast("bigint")))
+        least = F.slice(fold(placed, window - k + 1, lambda x, y: F.least(x, y)), 1, n)
+        # two k-grams cover a window
+        ends = F.slice(grams, window - k + 1, n)
+        return F.struct(F.array_distinct(least).alias("least"), F.zip_with(F.slice(grams, 1, n), ends, lambda x, y: F.xxhash64(x, y)).alias("windows"))
+
+    def mark(found: Column) -> Column:
+        def around(x: Column) -> Column:
+            place = x.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+            first = F.greatest(place - (window - k), F.lit(0))
+            near = F.slice(found["windows"], first + 1, place - first + 1)
+            return F.struct(F.lit(window).alias("span"), F.shiftright(x, 32).cast("int").alias("gram"), first.alias("first"), near.alias("near"))
+
+        return F.struct(found["windows"].alias("windows"), F.transform(found["least"], around).alias("marks"))
+
+    return bound(bound(fold(hashes, k, lambda x, y: F.xxhash64(x, y)), read), mark)
 
 
 def overlap(docs: DataFrame, benchmark: DataFrame, window: int = 13, one_in: int = 20) -> DataFrame:
@@ -78,51 +95,54 @@ def overlap(docs: DataFrame, benchmark: DataFrame, window: int = 13, one_in: int
     when words are hit and they make up at least one in ``one_in`` of its words.
 
     NULL texts have no words. Columns of the four names are replaced. Rows with
-    equal doc_id (NULL included) are each judged by their own text."""
+    equal doc_id (NULL included) are each judged by their own text.
+
+    Windows that many items share are searched for once: a document meets each
+    distinct window, and each distinct set of items with windows in it, one time."""
     docs = docs.drop("n_words", "n_hit", "item_ids", "contaminated")
-    items = once(benchmark.select(F.col("item_id").cast("string").alias("item"), "text"), _words=words("text")).where(F.size("_words") > 0)
-    items = once(items, _hashes=F.transform("_words", lambda x: F.xxhash64(x)))
-    size = F.least(F.size("_words"), F.lit(window))
+    items = once(benchmark.select(F.col("item_id").cast("string").alias("item"), "text"), words=words("text")).where(F.size("words") > 0)
+    size = F.least(F.size("words"), F.lit(window))
     spans = sorted(r[0] for r in items.select(size.alias("n")).distinct().collect())  # window numbers at most
-    hashed = docs.select("doc_id", F.transform(words("text"), lambda x: F.xxhash64(x)).alias("_hashes"))
-
-    hits = None
-    for m in spans or [window]:
-        k = (m + 1) // 2
-        of_items = winnow(items.where(size == m), m, ["item", "_words"])
-        # the words that any window around the k-gram can reach
-        start = F.greatest(F.col("place") - (m - k), F.lit(0))
-        of_items = of_items.select(
-            "span", "gram", "item", (F.col("place") - start).alias("lead"), F.slice("_words", start + 1, F.col("place") - start + m).alias("around")
-        )
-        found = winnow(hashed, m, ["doc_id"]).join(of_items, ["span", "gram"])
-        hits = found if hits is None else hits.union(found)
-    hits = hits.groupBy("doc_id").agg(F.collect_list(F.struct("place", "span", "lead", "around", "item")).alias("_hits"))
-    hits = hits.withColumnRenamed("doc_id", "_doc_id")
-
-    joined = docs.join(hits, docs["doc_id"].eqNullSafe(hits["_doc_id"]), "left").drop("_doc_id")
-    read = once(joined, _words=words("text"))
-
-    def windows(hit: Column) -> Column:
-        m = hit["span"]
-        back = F.filter(
-            F.sequence(F.lit(0), F.least(hit["lead"], hit["place"])),
-            lambda j: (F.size(F.slice(hit["around"], hit["lead"] - j + 1, m)) == m)
-            & (F.slice("_words", hit["place"] - j + 1, m) == F.slice(hit["around"], hit["lead"] - j + 1, m)),
-        )
-        return F.transform(back, lambda j: F.struct((hit["place"] - j).alias("a"), (hit["place"] - j + m).alias("b"), hit["item"].alias("item")))
-
-    read = once(read, _found=F.flatten(F.transform("_hits", windows)))
-    ranges = F.array_sort(F.array_distinct(F.transform("_found", lambda x: F.struct(x["a"], x["b"]))))
+
+    hashed = once(items, hashes=F.transform("words", lambda x: F.xxhash64(x)))
+    by_span = F.coalesce(*[F.when(size == m, winnow(F.col("hashes"), m)) for m in spans or [window]])
+    hashed = once(hashed, found=by_span).select("item", "words", size.alias("span"), "found.*")
+    grams = hashed.select(F.inline("marks")).select("span", "gram").distinct()
+    spelled = F.transform("windows", lambda h, i: F.struct(h.alias("hash"), F.concat_ws(" ", F.slice("words", i + 1, F.col("span"))).alias("window")))
+    owned = hashed.select("item", "span", F.inline(spelled)).groupBy("span", "hash", "window").agg(F.array_sort(F.collect_set("item")).alias("items"))
+    owned = owned.withColumn("owners", F.sha2(F.to_json("items"), 256))
+    owners = owned.groupBy("owners").agg(F.any_value("items").alias("items"))
+
+    hashed = once(docs.select("doc_id", words("text").alias("words")), hashes=F.transform("words", lambda x: F.xxhash64(x)))
+    marks = F.flatten(F.array(*[winnow(F.col("hashes"), m)["marks"] for m in spans or [window]]))
+    met = hashed.select("doc_id", F.inline(marks)).join(grams, ["span", "gram"], "left_semi")
+    met = met.select("doc_id", "span", "first", F.posexplode("near").alias("i", "hash")).select("doc_id", "span", (F.col("first") + F.col("i")).alias("a"), "hash")
+    met = met.join(owned.drop("items"), ["span", "hash"])
+    hits = met.groupBy("doc_id", "owners").agg(F.collect_set(F.struct("a", "span", "window")).alias("places"))
+    hits = hits.join(owners, "owners").groupBy("doc_id").agg(F.collect_list(F.struct("items", "places")).alias("hits"))
+
+    own = "_"  # starts the names of columns that are only used here
+    while any(c.startswith(own) for c in docs.columns):
+        own += "_"
+    hits = hits.select(F.col("doc_id").alias(f"{own}id"), F.col("hits").alias(f"{own}hits"))
+    joined = docs.join(hits, docs["doc_id"].eqNullSafe(hits[f"{own}id"]), "left")
+    read = once(joined, **{f"{own}words": words("text")})
+
+    def in_text(x: Column) -> Column:
+        return F.concat_ws(" ", F.slice(f"{own}words", x["a"] + 1, x["span"])) == x["window"]
+
+    found = F.transform(f"{own}hits", lambda h: F.struct(h["items"].alias("items"), F.filter(h["places"], in_text).alias("places")))
+    read = once(read, **{f"{own}found": F.filter(found, lambda h: F.size(h["places"]) > 0)})
+    ranges = F.array_sort(F.array_distinct(F.transform(F.flatten(F.col(f"{own}found.places")), lambda x: F.struct(x["a"].alias("a"), (x["a"] + x["span"]).alias("b")))))
     covered = F.aggregate(
         ranges, F.struct(F.lit(0).alias("to"), F.lit(0).cast("bigint").alias("n")),
         lambda s, x: F.struct(F.greatest(s["to"], x["b"]).alias("to"), (s["n"] + F.greatest(x["b"] - F.greatest(x["a"], s["to"]), F.lit(0))).alias("n")),
     )["n"]
-    ids = F.array_sort(F.array_compact(F.array_distinct(F.transform("_found", lambda x: x["item"]))))
+    ids = F.array_sort(F.array_distinct(F.flatten(F.col(f"{own}found.items"))))
     read = once(
-        read, n_words=F.size("_words").cast("bigint"),
+        read, n_words=F.size(f"{own}words").cast("bigint"),
         n_hit=F.coalesce(covered, F.lit(0).cast("bigint")), item_ids=F.coalesce(ids, F.array().cast("array<string>")),
     )
-    return read.drop("_hits", "_words", "_found").withColumn(
+    return read.drop(*[f"{own}{c}" for c in ("id", "hits", "words", "found")]).withColumn(
         "contaminated", (F.col("n_hit") > 0) & (one_in * F.col("n_hit") >= F.col("n_words"))
     )

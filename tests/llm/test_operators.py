@@ -144,6 +144,20 @@ def test_benchmark_overlap(spark, docs):
         assert (r.n_words, r.n_hit, r.item_ids, r.contaminated) == (len(w), n_hit, ids, 0 < n_hit and 20 * n_hit >= len(w))
 
 
+def test_items_that_share_a_prompt(spark):
+    prompt = " ".join(f"p{i}" for i in range(20))
+    items = [(i, f"{prompt} own{i} " + " ".join(f"x{i}y{j}" for j in range(15))) for i in range(60)]
+    texts = [f"so {prompt} ends", f"{items[7][1]} and on", "p1 p2 p3", None]
+    docs = spark.createDataFrame([(None if i == 1 else 5, t, "kept") for i, t in enumerate(texts)], "doc_id BIGINT, text STRING, _words STRING")
+    found = decontamination.overlap(docs, spark.createDataFrame(items, "item_id BIGINT, text STRING"))
+    assert found.columns == ["doc_id", "text", "_words", "n_words", "n_hit", "item_ids", "contaminated"]
+    everyone = sorted(str(i) for i, _ in items)
+    got = {r.text: (r._words, r.n_words, r.n_hit, r.item_ids) for r in found.collect()}
+    assert got == {
+        texts[0]: ("kept", 22, 20, everyone), texts[1]: ("kept", 38, 36, everyone), texts[2]: ("kept", 3, 0, []), None: ("kept", 0, 0, []),
+    }
+
+
 def test_mix_meets_targets(docs):
     rows = mixing.mix(docs).collect()
     assert sorted(map(tuple, rows), key=str) == sorted(map(tuple, mixing.mix(docs.repartition(7)).collect()), key=str)
