@@ -76,6 +76,31 @@ def upsert_nodes(
     return versioned.commit(spark, label_table(root, label), rows, marker=marker)
 
 
+def upsert_batches(
+    spark: SparkSession,
+    root: str,
+    label: str,
+    records: DataFrame,
+    keys: Sequence[str],
+    props: Sequence[str],
+    order_by: str,
+    batch_col: str,
+    last_batch: int,
+) -> int:
+    """Apply ``records`` to the ``label`` table with a new version per batch, all
+    written by one job; returns the last version number.
+
+    Batches without a record to apply get no version. The marker of a version is
+    its batch, that of the last one ``last_batch``."""
+    records = records.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
+    batches = sorted(r[0] for r in records.select(batch_col).distinct().collect())
+    if not batches:
+        return upsert_nodes(spark, root, label, records, keys, props, order_by, batch_col, marker=last_batch)
+    places = spark.createDataFrame([(b, i) for i, b in enumerate(batches, 1)], f"{BATCH} BIGINT, _place BIGINT")
+    rows = per_batch(records, keys, props, order_by, batch_col).join(F.broadcast(places), BATCH)
+    return versioned.commit_each(spark, label_table(root, label), rows, "_place", [*batches[:-1], last_batch], *keys)
+
+
 def read_nodes(spark: SparkSession, root: str, label: str) -> DataFrame | None:
     """Every node of ``label`` with a ``label``
     column first; None when the label was never written."""

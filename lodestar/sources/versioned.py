@@ -18,6 +18,8 @@ overwrite a path it is reading, so every commit writes a new folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,12 +78,30 @@ def commit(
         previous = 0 if last is None else last[0]
     version = previous + 1
     df.write.mode("overwrite").parquet(_data_path(table, version))
-    spark.createDataFrame([(version, marker, None)], LOG_SCHEMA).coalesce(1).write.mode("append").json(
-        _log_path(table)
-    )
+    _log(spark, table, version, [marker])
     return version
 
 
+def commit_each(spark: SparkSession, table: str, df: DataFrame, place: str, markers: Sequence[int | None], *within: str) -> int:
+    """Write ``df`` as several next versions by one job, then log them all at once.
+    Returns the last version.
+
+    The column ``place`` says which of them a row belongs to, from 1. Each needs a
+    row and has a marker. Large versions are divided among tasks by ``within``."""
+    last = latest(spark, table)
+    previous = 0 if last is None else last[0]
+    rows = df.withColumn("v", F.col(place) + previous).drop(place).repartitionByRange("v", *within)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("v").parquet(f"{table.rstrip('/')}/data")
+    _log(spark, table, previous + 1, markers)
+    return previous + len(markers)
+
+
+def _log(spark: SparkSession, table: str, first: int, markers: Sequence[int | None]) -> None:
+    """One file, so that readers see all of these versions or none."""
+    rows = [(version, marker, None) for version, marker in enumerate(markers, first)]
+    spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").json(_log_path(table))
+
+
 def read_all(spark: SparkSession, table: str) -> DataFrame | None:
     """The rows of every committed version, for tables whose versions add up."""
     last = latest(spark, table)

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from lodestar.plans import persons as PP
-from lodestar.sources import nodes
+from lodestar.sources import nodes, versioned
 from tests import persons_brute as ref
 from tests.conftest import data_root
 
@@ -80,3 +80,18 @@ def test_upsert_rules_on_built_batches(spark, tmp_path):
     assert got == {("a", "x"): (None, "Lyon", 5), ("b", "y"): (40, "Rome", 2), ("c", "w"): (20, None, 6)}
     other = {(r.name, r.surname) for r in nodes.read_nodes(spark, store, "Q").collect()}
     assert other == {("a", "x"), ("b", "y")}
+
+
+def test_many_batches_are_committed_together_as_versions_of_their_own(spark, tmp_path):
+    # made-up persons; batch 3 has no valid line
+    lines = [(b, b, "broken" if b == 3 else f'{{"name": "n{b % 2}", "surname": "s", "age": {b}}}') for b in range(1, 8)]
+    raw = spark.createDataFrame(lines, "record_id long, batch_id long, line string")
+    store, bad = str(tmp_path / "store"), str(tmp_path / "bad")
+    assert PP.apply_batches(spark, raw, store, quarantine=bad) == 7
+    table = nodes.label_table(store, PP.PERSON)
+    log = versioned.read_log(spark, table)
+    assert len(log.inputFiles()) == 1
+    assert sorted((r.version, r.marker) for r in log.collect()) == list(enumerate([1, 2, 4, 5, 6, 7], 1))
+    assert [r.age for r in versioned.read_at(spark, table, 3).collect()] == [4]
+    assert {(r.name, r.age) for r in PP.read_person_nodes(spark, store).collect()} == {("n0", 6), ("n1", 7)}
+    assert [r.batch_id for r in spark.read.parquet(bad).collect()] == [3]
