@@ -29,6 +29,23 @@ def search_words(text: str | Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(r"([\p{L}\p{Nd}]+)")), lambda w: F.lower(w))
 
 
+def counted(words: str | Column) -> Column:
+    """The distinct words of an array, each with how often it occurs."""
+
+    def runs(ordered: Column) -> Column:
+        at = F.transform(ordered, lambda _, i: i)
+        starts = F.filter(at, lambda i: (i == 0) | (F.get(ordered, i) != F.get(ordered, i - 1)))
+
+        def lengths(s: Column) -> Column:
+            end = lambda k: F.coalesce(F.get(s, k + 1), F.size(ordered))
+            return F.transform(s, lambda i, k: F.struct(F.get(ordered, i).alias("word"), (end(k) - i).cast("bigint").alias("n")))
+
+        return F.get(F.transform(F.array(starts), lengths), F.lit(0))
+
+    # one-element arrays name what is used many times, so it is computed once
+    return F.get(F.transform(F.array(F.array_sort(words)), runs), F.lit(0))
+
+
 def add_texts(spark: SparkSession, index: str, texts: DataFrame, key: str, text: str, place: Sequence[str]) -> int:
     """Add one row of ``texts`` per ``key`` to the index; returns the new version.
 
@@ -36,9 +53,10 @@ def add_texts(spark: SparkSession, index: str, texts: DataFrame, key: str, text:
     rows again changes no search."""
     split = texts.select(F.col(key).alias("key"), F.struct(*place).alias("place"), search_words(text).alias("words"))
     length = F.when(F.col("words").isNotNull(), F.size("words")).cast("bigint")
-    documents = split.select(F.lit("").alias("word"), "key", "place", length.alias("n"))
-    words = split.select(F.explode("words").alias("word"), "key", "place").groupBy("word", "key", "place").agg(F.count(F.lit(1)).alias("n"))
-    rows = documents.unionByName(words)
+    document = F.array(F.struct(F.lit("").alias("word"), length.alias("n")))
+    # counted within each text: grouping the words of all texts would hold them in memory
+    listed = F.concat(document, F.coalesce(counted("words"), F.array()))
+    rows = split.select("key", "place", F.inline(listed)).select("word", "key", "place", "n")
     return versioned.commit(spark, index, rows.repartitionByRange("word", "key").sortWithinPartitions("word", "key"))
 
 

@@ -75,3 +75,9 @@ def test_texts_that_change_vanish_or_tie(spark, tmp_path):
     got = rows(search.search(spark, index, [*asked, "hen"], 3))
     same(got, full_scan(first | second, asked, 3))
     assert [r[2] for r in got if r[0] == "fox red"] == ["f", "g", "b"]
+
+
+def test_words_are_counted_within_each_text(spark):
+    texts = spark.createDataFrame([(["b", "a", "b", "B", "b"],), ([],), (None,)], "words array<string>")
+    got = [r[0] and [tuple(w) for w in r[0]] for r in texts.select(search.counted("words")).collect()]
+    assert got == [[("B", 1), ("a", 1), ("b", 3)], [], None]
