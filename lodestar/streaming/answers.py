@@ -1,25 +1,24 @@
 """Streaming jobs that bring arriving questions and answers together.
 
 Both sides can arrive first and late. What waits for the other side lies in
-the state store of the query's checkpoint until it can no longer matter.
+the query's checkpoint until it can no longer matter.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lodestar.plans.posts import ANSWER, QUESTION
 from lodestar.streaming import sinks
 from lodestar.streaming.jobs import _start
+from lodestar.workspace import read_or_empty
 
 PAIRS_SCHEMA = "question_id BIGINT, answer_id BIGINT, asked_at TIMESTAMP, answered_at TIMESTAMP"
 ALERTS_SCHEMA = "question_id BIGINT, arrived_at TIMESTAMP, due_at TIMESTAMP"
+#: Times of arrival in microseconds; a row is a question or an answer.
+WAITING_SCHEMA = "question_id BIGINT, asked BIGINT, answered BIGINT, settled BOOLEAN"
 HOUR = 3_600_000_000
 
 
@@ -53,53 +52,64 @@ def read_answers_within(spark: SparkSession, out: str) -> DataFrame:
     return sinks.read_append(spark, out, PAIRS_SCHEMA).distinct()
 
 
-def unanswered(posts: DataFrame, hours: int = 168, lateness_hours: int = 2400) -> DataFrame:
-    """Questions without an answer ``hours`` after they first arrived, each once.
-
-    Expects posts in the order of loadedAt. An answer counts if it arrived up to
-    ``lateness_hours`` before the question or up to ``hours`` after it. The state of a
-    question is the time of its first arrival and whether it is settled; that
-    of an answer without a question, the time it arrived last. Each is dropped
-    ``lateness_hours`` later, when copies or partners are no longer expected."""
+def follow_questions(known: DataFrame, posts: DataFrame, now: int, hours: int = 168, lateness_hours: int = 2400) -> DataFrame:
+    """Every question of ``known`` and ``posts`` with its first arrival, whether it is
+    ``settled`` (answered in time, or reported before), and whether it is ``due`` for a
+    report; and every answer with its arrival. ``now`` is the latest arrival."""
     wait, late = hours * HOUR, lateness_hours * HOUR
-    arrivals = posts.where(F.col("postTypeId").isin(QUESTION, ANSWER)).select(
-        F.when(F.col("postTypeId") == QUESTION, F.col("id")).otherwise(F.col("parentId")).alias("question_id"),
-        (F.col("postTypeId") == QUESTION).alias("asks"), F.unix_micros("loadedAt").alias("at"), "loadedAt",
-    ).where(F.col("question_id").isNotNull())
-
-    def follow(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        asked, answered, settled = state.get if state.exists else (None, None, False)
-        for part in rows:
-            own, answers = part["at"][part["asks"]], part["at"][~part["asks"]]
-            if len(own):
-                asked = int(own.min()) if asked is None else min(asked, int(own.min()))
-            if asked is not None and not settled:
-                known = answers if answered is None else [*answers, answered]
-                settled = any(asked - late <= at <= asked + wait for at in known)
-            if len(answers):
-                answered = int(answers.max()) if answered is None else max(answered, int(answers.max()))
-        now = state.getCurrentWatermarkMs() * 1000
-        if asked is not None and not settled and asked + wait < now:
-            settled = True
-            yield pd.DataFrame({"question_id": [key[0]], "asked": [asked], "due": [asked + wait]})
-        end = (answered if asked is None else asked if settled else asked + wait - late) + late
-        if end < now:
-            state.remove()
-        else:
-            state.update((asked, answered, settled))
-            # times out once the greatest arrival is past this millisecond
-            state.setTimeoutTimestamp(max(end // 1000, state.getCurrentWatermarkMs() + 1))
-
-    found = arrivals.withWatermark("loadedAt", "0 seconds").groupBy("question_id").applyInPandasWithState(
-        follow, "question_id BIGINT, asked BIGINT, due BIGINT", "asked BIGINT, answered BIGINT, settled BOOLEAN", "append", GroupStateTimeout.EventTimeTimeout
-    )
-    return found.select("question_id", F.timestamp_micros("asked").alias("arrived_at"), F.timestamp_micros("due").alias("due_at"))
+    both = known.unionByName(arrivals(posts))
+    questions = both.where("asked IS NOT NULL").groupBy("question_id").agg(F.min("asked").alias("asked"), F.bool_or("settled").alias("settled"))
+    answers = both.where("answered IS NOT NULL").select("question_id", "answered").distinct()
+    in_time = F.col("answered").between(F.col("asked") - late, F.col("asked") + wait)
+    found = questions.where("NOT settled").join(answers, "question_id").where(in_time).select("question_id", F.lit(True).alias("_found")).distinct()
+    settled = F.col("settled") | F.col("_found").isNotNull()
+    followed = questions.join(found, "question_id", "left").select("question_id", "asked", settled.alias("settled"))
+    followed = followed.withColumn("due", ~F.col("settled") & (F.col("asked") + wait < now))
+    return followed.unionByName(answers, allowMissingColumns=True)
+
+
+def arrivals(posts: DataFrame) -> DataFrame:
+    """Questions and answers by question, with their arrival in microseconds."""
+    at, asks = F.unix_micros("loadedAt"), F.col("postTypeId") == QUESTION
+    return posts.where(F.col("postTypeId").isin(QUESTION, ANSWER)).select(
+        F.when(asks, F.col("id")).otherwise(F.col("parentId")).alias("question_id"),
+        F.when(asks, at).alias("asked"), F.when(~asks, at).alias("answered"), F.lit(False).alias("settled"),
+    ).where("question_id IS NOT NULL")
+
+
+def start_unanswered(
+    posts: DataFrame, out: str, checkpoint: str, available_now: bool = True, hours: int = 168, lateness_hours: int = 2400
+) -> StreamingQuery:
+    """Appends questions without an answer ``hours`` after they first arrived to the
+    epoch-folder table at ``out``, each once.
 
-
-def start_unanswered(posts: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Appends new reports to the epoch-folder table at ``out``."""
-    writer = unanswered(posts).writeStream.outputMode("append").foreachBatch(lambda df, epoch: sinks.write_epoch(df, out, epoch))
-    return _start(writer, checkpoint, available_now)
+    Expects posts in the order of loadedAt. An answer counts if it arrived up to
+    ``lateness_hours`` before the question or up to ``hours`` after it. Questions and
+    answers wait in a table beside the checkpoint's own files until they are
+    ``lateness_hours`` old, when copies or partners are no longer expected. Each
+    micro-batch reads what the one before it left and writes the other of two
+    folders, so a replayed one starts from the same rows."""
+
+    def waiting(epoch: int) -> str:
+        return f"{checkpoint.rstrip('/')}/waiting/{epoch % 2}"
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        known = read_or_empty(spark, lambda: spark.read.schema(WAITING_SCHEMA).parquet(waiting(epoch - 1)), WAITING_SCHEMA)
+        times = batch.select(F.unix_micros("loadedAt").alias("at")).union(known.select(F.greatest("asked", "answered")))
+        now = times.agg(F.coalesce(F.max("at"), F.lit(0))).first()[0]
+        followed = follow_questions(known, batch, now, hours, lateness_hours).persist()
+        try:
+            due = F.timestamp_micros(F.col("asked") + hours * HOUR).alias("due_at")
+            sinks.write_epoch(followed.where("due").select("question_id", F.timestamp_micros("asked").alias("arrived_at"), due), out, epoch)
+            left = followed.withColumn("settled", F.col("settled") | F.col("due"))
+            fresh = F.greatest("asked", "answered") >= now - lateness_hours * HOUR
+            left = left.where(fresh | ~F.col("settled")).select("question_id", "asked", "answered", "settled")
+            left.write.mode("overwrite").parquet(waiting(epoch))
+        finally:
+            followed.unpersist()
+
+    return _start(posts.writeStream.foreachBatch(handle), checkpoint, available_now)
 
 
 def read_unanswered(spark: SparkSession, out: str) -> DataFrame:

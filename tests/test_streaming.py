@@ -94,6 +94,14 @@ def test_unanswered_questions_are_reported_once(spark, tmp_path):
     assert sorted((r.question_id, r.due_at) for r in answers.read_unanswered(spark, out).collect()) == [(2, t(7)), (4, t(15))]
 
 
+def test_a_question_due_just_before_the_latest_arrival_is_reported(spark, tmp_path):
+    src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    latest = (9, 3, None, None, 1, None, None, t(7), t(7) + dt.timedelta(microseconds=5), None)
+    arrive(spark, src, [asked(1, 0), asked(2, 0), answer(3, 2, 7), latest])
+    answers.start_unanswered(stream(spark, src), out, ck).awaitTermination()
+    assert [tuple(r) for r in answers.read_unanswered(spark, out).collect()] == [(1, t(0), t(7))]
+
+
 def test_a_late_event_joins_two_sessions(spark, tmp_path):
     src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     schema = "event_id BIGINT, ts TIMESTAMP_NTZ, user_id BIGINT"
