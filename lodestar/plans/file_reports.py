@@ -5,7 +5,8 @@ Each report takes file locations and writes its sections under a folder:
 * posts: headerless CSV files, one record a line
 * users: CSV files with a header line, columns id, name, age, city in this order
 * keywords: text files
-* persons: JSON Lines, one location per load batch
+* persons: JSON Lines, one location per load batch, or one folder that holds a
+  folder ``batch_id=<number>`` for each, which takes one scan for all batches
 """
 
 from __future__ import annotations
@@ -37,29 +38,31 @@ def posts_report(spark: SparkSession, files: str | Sequence[str], folder: str) -
         loaded.unpersist()
 
 
-def person_lines(spark: SparkSession, batches: Sequence[str], folder: str) -> DataFrame:
+def person_lines(spark: SparkSession, batches: str | Sequence[str], folder: str) -> DataFrame:
     """Lines of JSON Lines files as person records: ``batch_id`` is the place of
-    the location in ``batches``, ``record_id`` rises with the place in a file.
+    the location in ``batches``, or the number in the folder's name where that is
+    a single folder. ``record_id`` rises with the place in a file.
 
     Large files are read in blocks by many tasks. A line's number is the first
     byte of its block plus the lines before it in the block, of which there
     are never more than bytes. The lines are written first, so that their
     numbers stay the same in every later read."""
     block = ["batch_id", "_file", "_start"]
+    numbered = [(batches, F.col("batch_id"))] if isinstance(batches, str) else [(at, F.lit(i)) for i, at in enumerate(batches)]
     read = [
         spark.read.text(location).select(
-            F.lit(i).cast("bigint").alias("batch_id"), F.col("_metadata.file_path").alias("_file"),
+            number.cast("bigint").alias("batch_id"), F.col("_metadata.file_path").alias("_file"),
             F.col("_metadata.file_block_start").alias("_start"), F.monotonically_increasing_id().alias("_at"),
             F.col("value").alias("line"),
         )
-        for i, location in enumerate(batches)
+        for location, number in numbered
     ]
     landed = spark.read.parquet(reports.write_table(rel.union_all(read), folder, "lines"))
     firsts = landed.groupBy(*block).agg(F.min("_at").alias("_first"))
     return landed.join(firsts, block).select("batch_id", (F.col("_start") + F.col("_at") - F.col("_first")).alias("record_id"), "line")
 
 
-def persons_report(spark: SparkSession, batches: Sequence[str], folder: str) -> DataFrame:
+def persons_report(spark: SparkSession, batches: str | Sequence[str], folder: str) -> DataFrame:
     """Applies JSON Lines files of persons in the order given, rejected lines
     going to ``quarantine`` with their reason; returns the Person nodes."""
     records = person_lines(spark, batches, folder)
@@ -69,7 +72,7 @@ def persons_report(spark: SparkSession, batches: Sequence[str], folder: str) ->
 
 def all_reports(
     spark: SparkSession, posts_csv: str | Sequence[str], users_csv: str, text_files: str | Sequence[str],
-    person_batches: Sequence[str], folder: str,
+    person_batches: str | Sequence[str], folder: str,
 ) -> DataFrame:
     """Runs the four reports; returns one row per entry: report, item, value."""
     ranked = posts_report(spark, posts_csv, f"{folder}/posts")

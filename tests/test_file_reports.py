@@ -35,3 +35,10 @@ def test_line_numbers_rise_across_blocks(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert [r.line for r in got] == lines and len({r.record_id for r in got}) == 3000
+
+
+def test_batches_in_one_folder_go_by_their_number(spark, tmp_path):
+    for batch, age in ((9, 1), (10, 2)):
+        (tmp_path / f"in/batch_id={batch}").mkdir(parents=True)
+        (tmp_path / f"in/batch_id={batch}/people.jsonl").write_text(f'{{"name": "n", "surname": "s", "age": {age}}}\n')
+    assert [r.age for r in R.persons_report(spark, f"{tmp_path}/in", f"{tmp_path}/out").collect()] == [2]
