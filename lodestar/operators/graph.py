@@ -125,7 +125,7 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-10,
     max_iter: int = 300,
-    checkpoint_every: int = 3,
+    checkpoint_every: int = 5,
 ) -> DataFrame:
     """PageRank over weighted edges (repeated edges add weight).
 
@@ -135,14 +135,16 @@ def pagerank(
     L1 change of the rank vector is below ``tol``, and fails if that takes more
     than ``max_iter`` iterations. Returns node, rank.
 
-    Edges are aggregated once and kept; each iteration is one join of edges
-    with ranks and one aggregate by destination, plus a single-row aggregate
-    (change and dangling mass) returned to the driver."""
+    Edges are aggregated once and kept where their source's rank is kept, so an
+    iteration shuffles only what nodes pass on, already summed per task. A
+    single-row aggregate (change and dangling mass) returns to the driver."""
     spark = edges.sparkSession
     steps = _Steps(spark, "pagerank")
     weighted = edges.groupBy(F.col(src).alias("src"), F.col(dst).alias("dst")).agg(F.count(F.lit(1)).alias("w"))
     out_w = weighted.groupBy("src").agg(F.sum("w").alias("out_w"))
     links = steps.cut(weighted.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("share")))
+    # as many partitions as joins and aggregates use: then Spark needs no other shuffle for them
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     nodes = steps.cut(
         links.select(F.col("src").alias("node")).union(links.select(F.col("dst").alias("node"))).distinct()
         .join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("dangling")), "node", "left")
@@ -151,30 +153,27 @@ def pagerank(
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node BIGINT, rank DOUBLE")
-    current = nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank")).persist()
+    placed = links.repartition(parts, "src").persist()
+    current = nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank")).repartition(parts, "node").persist()
     dangling_mass = current.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     for i in range(1, max_iter + 1):
-        contrib = links.join(current.select(F.col("node").alias("src"), "rank"), "src").groupBy(
+        contrib = placed.join(current.select(F.col("node").alias("src"), "rank"), "src").groupBy(
             F.col("dst").alias("node")
         ).agg(F.sum(F.col("share") * F.col("rank")).alias("c"))
         base = (1.0 - damping) / n + damping * dangling_mass / n
-        # The next ranks refer to the current ones once (through contrib), so
-        # the plan grows by one step per iteration and is cut by checkpoints.
-        new = nodes.join(contrib, "node", "left").select(
-            "node", "dangling", (F.lit(base) + damping * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank")
-        )
-        new = steps.cut(new) if i % checkpoint_every == 0 else new.persist()
-        stats = (
-            new.join(current.select("node", F.col("rank").alias("old")), "node")
-            .agg(
-                F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
-                F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("dmass"),
-            )
-            .first()
+        new = current.join(contrib, "node", "left").select(
+            "node", "dangling", (F.lit(base) + damping * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank"), F.col("rank").alias("old")
         )
+        # the plan grows by one step per iteration and is cut by checkpoints
+        new = (steps.cut(new).repartition(parts, "node") if i % checkpoint_every == 0 else new).persist()
+        stats = new.agg(
+            F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
+            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("dmass"),
+        ).first()
         current.unpersist()
         current = new
         dangling_mass = stats["dmass"]
         if stats["delta"] < tol:
+            placed.unpersist()
             return current.select("node", "rank")
     raise RuntimeError(f"the ranks still changed by {stats['delta']} after {max_iter} iterations")

@@ -1,5 +1,6 @@
 """Graph iterations and sketches against brute-force Python versions."""
 
+import re
 import math
 import os
 from collections import Counter, defaultdict
@@ -136,3 +137,17 @@ def test_bernoulli_sample_is_a_sub_multiset(spark):
     kept = Counter(tuple(r) for r in sketches.bernoulli_sample(df, 0.3, 7).collect())
     allrows = Counter(tuple(r) for r in df.collect())
     assert all(kept[k] <= allrows[k] for k in kept)
+
+
+def test_pagerank_leaves_its_edges_in_place(spark, capsys):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ranks = graph.pagerank(spark.createDataFrame([(1, 2), (2, 3), (3, 1)], "src long, dst long"))
+        ranks.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    # kept in memory by source, with as many partitions as the ranks
+    assert re.search(r"hashpartitioning\(src#\d+L?, 8\), REPARTITION_BY_NUM", plan)
+    assert all(abs(r.rank - 1 / 3) < 1e-9 for r in ranks.collect())
