@@ -114,23 +114,26 @@ def read_late_posts(spark: SparkSession, out: str) -> DataFrame:
 # --- first arrival per id --------------------------------------------------------
 
 
-def first_arrivals(posts: DataFrame) -> DataFrame:
-    """Each post id once, when it first arrives, at its smallest loadedAt of
-    that micro-batch. A running aggregate keeps the first row and the times of
-    the first and last micro-batch of each id; only ids that are new have the
-    same time for both."""
+def first_arrivals(posts: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each post id once, at its smallest loadedAt, without the ids of ``seen``."""
     others = [F.col(c) for c in POSTS_COLUMNS if c not in ("id", "loadedAt")]
-    first = F.min(F.struct("_at", "loadedAt", *others)).alias("_first")
-    seen = posts.withColumn("_at", F.current_timestamp()).groupBy("id").agg(first, F.max("_at").alias("_last"))
-    return seen.where(F.col("_first._at") == F.col("_last")).select("id", "_first.*").select(POSTS_COLUMNS)
+    first = posts.groupBy("id").agg(F.min(F.struct("loadedAt", *others)).alias("_first"))
+    seen = seen.select(F.col("id").alias("_seen"))
+    new = first.join(seen, F.col("id").eqNullSafe(F.col("_seen")), "left_anti")
+    return new.select("id", "_first.*").select(POSTS_COLUMNS)
 
 
 def start_first_arrivals(posts: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Writes each id's first row into the epoch-folder table at ``out``."""
-    writer = first_arrivals(posts).writeStream.outputMode("update").foreachBatch(
-        lambda df, epoch: sinks.write_epoch(df, out, epoch)
-    )
-    return _start(writer, checkpoint, available_now)
+    """Writes each id's first row into the epoch-folder table at ``out``.
+
+    That table is also the set of ids seen so far, so none of them takes memory
+    between micro-batches. Each one reads the ids of all epochs before its own."""
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        seen = sinks.read_before(batch.sparkSession, out, POSTS_SCHEMA, epoch)
+        sinks.write_epoch(first_arrivals(batch, seen), out, epoch)
+
+    return _start(posts.writeStream.foreachBatch(handle), checkpoint, available_now)
 
 
 def read_first_arrivals(spark: SparkSession, out: str) -> DataFrame:

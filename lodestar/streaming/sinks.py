@@ -34,6 +34,11 @@ def read_append(spark: SparkSession, out: str, schema: str) -> DataFrame:
     return _epochs(spark, out, schema).drop(EPOCH)
 
 
+def read_before(spark: SparkSession, out: str, schema: str, epoch_id: int) -> DataFrame:
+    """The rows of an append table from the epochs before ``epoch_id``."""
+    return _epochs(spark, out, schema).where(F.col(EPOCH) < epoch_id).drop(EPOCH)
+
+
 def _epochs(spark: SparkSession, out: str, schema: str) -> DataFrame:
     schema = f"{schema}, {EPOCH} BIGINT"
     return read_or_empty(spark, lambda: spark.read.schema(schema).parquet(out), schema)

@@ -44,6 +44,20 @@ def test_first_arrival_takes_smallest_load_time_within_a_batch(spark, tmp_path):
     assert got == {1: (t(1), 7), 2: (t(1), 1), 3: (t(3), 1)}
 
 
+def test_first_arrivals_keep_no_rows_in_memory_and_can_be_replayed(spark, tmp_path):
+    src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    for rows in ([post(1, t(0), t(1))], [post(1, t(0), t(2)), post(2, t(0), t(2))]):
+        arrive(spark, src, rows)
+        query = jobs.start_first_arrivals(stream(spark, src), out, ck)
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+    # as if stopped after writing the second epoch, before noting it as done
+    for name in ("1", ".1.crc"):
+        (tmp_path / "ck/commits" / name).unlink()
+    jobs.start_first_arrivals(stream(spark, src), out, ck).awaitTermination()
+    assert sorted((r.id, r.loadedAt) for r in jobs.read_first_arrivals(spark, out).collect()) == [(1, t(1)), (2, t(2))]
+
+
 def test_tag_counts_continue_after_restart_and_replay_nothing(spark, tmp_path):
     src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     arrive(spark, src, [post(1, t(0), t(0), "a"), post(2, t(0), t(0), "a"), post(3, t(0), t(0), None)])
