Read arriving posts once in stream_unanswered_alerts

Symptom: every micro-batch of stream_unanswered_alerts read its arriving posts five times, with all their columns, and shuffled questions and answers twice each.
Evidence: over 1.6 million posts the query read 20.0 million rows, shuffled 56 MB and took 428 CPU seconds a GB; its plan had 67 exchanges and 24 sort-merge joins.
Fix: select the few columns needed before the micro-batch, deal posts out by question once, and find the first answer that counts with one window instead of a self-join. The latest arrival comes from the same rows.
Effect: at 1 GB of input CPU 1100 -> 787 s, shuffle 0.59 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 9.35 -> 5.70 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 271 -> 102 MB; at 6 GB of input CPU 2162 -> 1646 s, shuffle 3.53 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 55.67 -> 34.13 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 276 -> 111 MB; with hot keys, at 1 GB of input CPU 853 -> 642 s, shuffle 0.58 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 9.31 -> 5.65 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 287 -> 134 MB.

@@ -6,7 +6,7 @@ the query's checkpoint until it can no longer matter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +17,7 @@ from lodestar.workspace import read_or_empty
 
 PAIRS_SCHEMA = "question_id BIGINT, answer_id BIGINT, asked_at TIMESTAMP, answered_at TIMESTAMP"
 ALERTS_SCHEMA = "question_id BIGINT, arrived_at TIMESTAMP, due_at TIMESTAMP"
-#: Times of arrival in microseconds; a row is a question or an answer.
+#: Times of arrival in microseconds; a row is a question or an answer, settled only said of questions.
 WAITING_SCHEMA = "question_id BIGINT, asked BIGINT, answered BIGINT, settled BOOLEAN"
 HOUR = 3_600_000_000
 
@@ -52,29 +52,34 @@ def read_answers_within(spark: SparkSession, out: str) -> DataFrame:
     return sinks.read_append(spark, out, PAIRS_SCHEMA).distinct()
 
 
-def follow_questions(known: DataFrame, posts: DataFrame, now: int, hours: int = 168, lateness_hours: int = 2400) -> DataFrame:
-    """Every question of ``known`` and ``posts`` with its first arrival, whether it is
-    ``settled`` (answered in time, or reported before), and whether it is ``due`` for a
-    report; and every answer with its arrival. ``now`` is the latest arrival."""
-    wait, late = hours * HOUR, lateness_hours * HOUR
-    both = known.unionByName(arrivals(posts))
-    questions = both.where("asked IS NOT NULL").groupBy("question_id").agg(F.min("asked").alias("asked"), F.bool_or("settled").alias("settled"))
-    answers = both.where("answered IS NOT NULL").select("question_id", "answered").distinct()
-    in_time = F.col("answered").between(F.col("asked") - late, F.col("asked") + wait)
-    found = questions.where("NOT settled").join(answers, "question_id").where(in_time).select("question_id", F.lit(True).alias("_found")).distinct()
-    settled = F.col("settled") | F.col("_found").isNotNull()
-    followed = questions.join(found, "question_id", "left").select("question_id", "asked", settled.alias("settled"))
-    followed = followed.withColumn("due", ~F.col("settled") & (F.col("asked") + wait < now))
-    return followed.unionByName(answers, allowMissingColumns=True)
-
-
 def arrivals(posts: DataFrame) -> DataFrame:
-    """Questions and answers by question, with their arrival in microseconds."""
+    """Questions and answers by question, with their arrival in microseconds. ``at`` is
+    the arrival of all posts but answers; one that isn't a question either stands under
+    its own id with nothing else."""
     at, asks = F.unix_micros("loadedAt"), F.col("postTypeId") == QUESTION
-    return posts.where(F.col("postTypeId").isin(QUESTION, ANSWER)).select(
-        F.when(asks, F.col("id")).otherwise(F.col("parentId")).alias("question_id"),
-        F.when(asks, at).alias("asked"), F.when(~asks, at).alias("answered"), F.lit(False).alias("settled"),
-    ).where("question_id IS NOT NULL")
+    answers = (F.col("postTypeId") == ANSWER) & F.col("parentId").isNotNull()
+    return posts.select(
+        F.when(answers, F.col("parentId")).otherwise(F.col("id")).alias("question_id"),
+        F.when(asks, at).alias("asked"), F.when(answers, at).alias("answered"), F.when(asks, F.lit(False)).alias("settled"),
+        F.when(answers, F.lit(None)).otherwise(at).alias("at"),
+    )
+
+
+def follow_questions(known: DataFrame, arrived: DataFrame, hours: int = 168, lateness_hours: int = 2400) -> DataFrame:
+    """Every question of ``known`` and ``arrived`` with its first arrival and whether it is
+    ``settled`` (answered in time, or reported before), and every answer with its arrival.
+    The greatest ``at`` or ``answered`` is the latest arrival of any post."""
+    wait, late = hours * HOUR, lateness_hours * HOUR
+    both = known.withColumn("at", F.col("asked")).unionByName(arrived)
+    # dealt out by question once, for the grouping and the window
+    once = both.repartition("question_id").groupBy("question_id", "answered").agg(
+        F.min("asked").alias("asked"), F.bool_or("settled").alias("settled"), F.max("at").alias("at")
+    )
+    # latest first, an answer comes before the questions that it isn't too early for
+    latest_first = Window.partitionBy("question_id").orderBy(F.coalesce(F.col("answered") + late, F.col("asked")).desc())
+    in_time = F.min("answered").over(latest_first) <= F.col("asked") + wait
+    settled = F.col("settled") | F.coalesce(in_time, F.lit(False))
+    return once.select("question_id", "asked", "answered", settled.alias("settled"), "at")
 
 
 def start_unanswered(
@@ -96,10 +101,10 @@ def start_unanswered(
     def handle(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         known = read_or_empty(spark, lambda: spark.read.schema(WAITING_SCHEMA).parquet(waiting(epoch - 1)), WAITING_SCHEMA)
-        times = batch.select(F.unix_micros("loadedAt").alias("at")).union(known.select(F.greatest("asked", "answered")))
-        now = times.agg(F.coalesce(F.max("at"), F.lit(0))).first()[0]
-        followed = follow_questions(known, batch, now, hours, lateness_hours).persist()
+        kept = follow_questions(known, batch, hours, lateness_hours).persist()
         try:
+            now = kept.agg(F.coalesce(F.max(F.greatest("at", "answered")), F.lit(0))).first()[0]
+            followed = kept.where("question_id IS NOT NULL").withColumn("due", ~F.col("settled") & (F.col("asked") + hours * HOUR < now))
             due = F.timestamp_micros(F.col("asked") + hours * HOUR).alias("due_at")
             sinks.write_epoch(followed.where("due").select("question_id", F.timestamp_micros("asked").alias("arrived_at"), due), out, epoch)
             left = followed.withColumn("settled", F.col("settled") | F.col("due"))
@@ -107,9 +112,10 @@ def start_unanswered(
             left = left.where(fresh | ~F.col("settled")).select("question_id", "asked", "answered", "settled")
             left.write.mode("overwrite").parquet(waiting(epoch))
         finally:
-            followed.unpersist()
+            kept.unpersist()
 
-    return _start(posts.writeStream.foreachBatch(handle), checkpoint, available_now)
+    # a micro-batch reads only the columns selected before it
+    return _start(arrivals(posts).writeStream.foreachBatch(handle), checkpoint, available_now)
 
 
 def read_unanswered(spark: SparkSession, out: str) -> DataFrame:

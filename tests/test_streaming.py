@@ -116,6 +116,27 @@ def test_a_question_due_just_before_the_latest_arrival_is_reported(spark, tmp_pa
     assert [tuple(r) for r in answers.read_unanswered(spark, out).collect()] == [(1, t(0), t(7))]
 
 
+def test_unanswered_questions_take_one_read_of_the_arrivals(spark, tmp_path):
+    src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    arrive(spark, src, [asked(1, 0), answer(2, 9, 1), answer(3, None, 1), asked(4, 8)])
+    arrive(spark, src, [asked(5, 9), asked(6, 9)])
+    query = answers.start_unanswered(stream(spark, src), out, ck)
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [4, 2]
+
+
+def test_answers_count_within_both_bounds_of_the_first_arrival(spark, tmp_path):
+    src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    # question 1 has answers a moment too early and too late only, 2 and 3 have one on a bound, 4 comes twice
+    second = dt.timedelta(seconds=1)
+    early, late = answer(11, 1, 0)[:8] + (t(0) - second, None), answer(12, 1, 107)[:8] + (t(107) + second, None)
+    arrive(spark, src, [early, late, asked(1, 100), asked(2, 100), answer(13, 2, 0), asked(3, 100), answer(14, 3, 107), answer(14, 3, 107)])
+    # an answer without a question and a post without a type only move the time on
+    arrive(spark, src, [asked(4, 108), asked(4, 120), answer(15, 4, 116), answer(16, None, 121), (17, None, None, 1, 1, None, None, t(130), t(130), None)])
+    answers.start_unanswered(stream(spark, src), out, ck).awaitTermination()
+    assert sorted(tuple(r) for r in answers.read_unanswered(spark, out).collect()) == [(1, t(100), t(107)), (4, t(108), t(115))]
+
+
 def test_a_late_event_joins_two_sessions(spark, tmp_path):
     src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     schema = "event_id BIGINT, ts TIMESTAMP_NTZ, user_id BIGINT"
